@@ -169,7 +169,7 @@ def ema(df: DataFrame, col: str = "close", span: int = 14, keys=("symbol",), out
                       F.when(F.col("_offset") + F.col("_pos") >= span - 1,
                              F.col("_local") + F.pow(F.lit(q), F.col("_pos") + 1) * F.col("_carry"))
                       .alias(out)))
-    return base.join(values, ["_k", "datetime"], "left").drop("_k")
+    return base.join(values, ["_k", "datetime"], "left").select(*df.columns, out)
 
 
 def trix(df: DataFrame, col: str = "close", n: int = 14, keys=("symbol",),
