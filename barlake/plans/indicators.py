@@ -186,7 +186,7 @@ def stop_take_signals(spark: SparkSession, root: str, stop: float = 0.05,
 # Plain SQL statements of the same results.
 # ---------------------------------------------------------------------------
 
-BARS_15MIN_SQL = """
+_BARS_15MIN_SQL = """
 WITH bars AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -196,14 +196,14 @@ WITH bars AS (
     FROM silver_bars WHERE frequency = '15min') WHERE rn = 1)
 """
 
-SMA_INDICATOR_SQL = BARS_15MIN_SQL + """
+SMA_INDICATOR_SQL = _BARS_15MIN_SQL + """
 SELECT symbol, datetime, close,
        CASE WHEN count(close) OVER w = 50 THEN avg(close) OVER w END AS sma
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime
                        ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
 """
 
-RSI_INDICATOR_SQL = BARS_15MIN_SQL + """
+RSI_INDICATOR_SQL = _BARS_15MIN_SQL + """
 , c AS (
   SELECT symbol, datetime, close,
          coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY datetime), 0) AS chg,
@@ -218,7 +218,7 @@ SELECT symbol, datetime, close,
 FROM g
 """
 
-EMA_INDICATOR_SQL = "WITH RECURSIVE " + BARS_15MIN_SQL.strip()[len("WITH "):] + """
+EMA_INDICATOR_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
 , b AS (SELECT symbol, datetime, close,
                row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
 r AS (
@@ -231,7 +231,7 @@ SELECT symbol, datetime, close, CASE WHEN i >= 14 THEN e END AS ema FROM r
 
 # Three EMA passes in one recursion: pass 2 starts at the first output of pass
 # 1 (row 14, 1-based) and pass 3 at the first output of pass 2 (row 27).
-_TRIX_SQL = "WITH RECURSIVE " + BARS_15MIN_SQL.strip()[len("WITH "):] + """
+_TRIX_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
 , b AS (SELECT symbol, datetime, close,
                row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
 r AS (
@@ -298,27 +298,27 @@ TRIX_WAVE_SIGNALS_SQL = _TRIX_WAVE_SQL + """
 SELECT symbol, datetime, close, signal FROM wave WHERE i > 1
 """
 
-TURNING_POINTS_SQL = BARS_15MIN_SQL + """
+TURNING_POINTS_SQL = _BARS_15MIN_SQL + """
 SELECT symbol, datetime, close,
   CASE WHEN close > lag(close) OVER w AND close > lead(close) OVER w THEN 'Peak'
        WHEN close < lag(close) OVER w AND close < lead(close) OVER w THEN 'Trough' END AS point
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)
 """
 
-RETURNS_SQL = BARS_15MIN_SQL + """
+RETURNS_SQL = _BARS_15MIN_SQL + """
 SELECT symbol, datetime, close, close - lag(close) OVER w AS diff,
        close / nullif(lag(close) OVER w, 0) - 1 AS pct_change
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)
 """
 
-_RETS_SQL = BARS_15MIN_SQL + """
+_RETS_SQL = _BARS_15MIN_SQL + """
 , rets AS (
   SELECT symbol, datetime, close / nullif(lag(close) OVER w, 0) - 1 AS ret
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)),
 r AS (SELECT * FROM rets WHERE ret IS NOT NULL)
 """
 
-NEXT_BAR_LABEL_SQL = BARS_15MIN_SQL + """
+NEXT_BAR_LABEL_SQL = _BARS_15MIN_SQL + """
 SELECT symbol, datetime, close, label FROM (
   SELECT symbol, datetime, close, lead(close) OVER w AS label, lead(datetime) OVER w AS nd
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)) WHERE nd IS NOT NULL
@@ -343,7 +343,7 @@ SELECT g.symbol, g.bin, mn + (g.bin - 1) * ((mx - mn) / 50.0) AS lower,
 FROM grid g LEFT JOIN binned b USING (symbol, bin)
 """
 
-REGRESSION_METRICS_SQL = BARS_15MIN_SQL + """
+REGRESSION_METRICS_SQL = _BARS_15MIN_SQL + """
 , p AS (
   SELECT symbol, close AS y, lag(close) OVER (PARTITION BY symbol ORDER BY datetime) AS yhat
   FROM bars),
@@ -358,7 +358,7 @@ SELECT symbol, count(*) AS n, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
 FROM e GROUP BY symbol
 """
 
-COMPARE_FORECAST_SQL = BARS_15MIN_SQL + """
+COMPARE_FORECAST_SQL = _BARS_15MIN_SQL + """
 , dl AS (
   SELECT symbol, CAST(datetime AS DATE) AS date, arg_max(close, datetime) AS close
   FROM bars GROUP BY ALL)
@@ -368,7 +368,7 @@ FROM bars b LEFT JOIN dl ON dl.symbol = b.symbol
   AND dl.date = CAST(b.datetime AS DATE) - INTERVAL 1 DAY
 """
 
-APPLY_ROW_MODEL_SQL = BARS_15MIN_SQL + """
+APPLY_ROW_MODEL_SQL = _BARS_15MIN_SQL + """
 SELECT symbol, datetime, 2 * close + 3 AS model_a,
        CASE WHEN open IS NOT NULL AND high IS NOT NULL
             THEN low + greatest(3 * open, high + 2) END AS model_b
@@ -390,7 +390,7 @@ SELECT symbol, datetime, prediction, signal FROM (
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)) WHERE i > 1
 """
 
-STOP_TAKE_SIGNALS_SQL = "WITH RECURSIVE " + BARS_15MIN_SQL.strip()[len("WITH "):] + """
+STOP_TAKE_SIGNALS_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
 , b AS (SELECT symbol, datetime, close AS prediction,
                row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
 r AS (

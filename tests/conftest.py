@@ -1,10 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from barlake.session import get_session
 
+# Naive datetimes built by the tests are UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root(sf: str = "sf0.01") -> str:
     """Folder of one scale of the sample tables, from TEST_DATA_DIR."""
