@@ -8,9 +8,11 @@ time chunks (see :func:`ema`) so that no task ever holds a whole series.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,101 +87,115 @@ def crossover(df: DataFrame, a: str, b: str, keys=("symbol",), out: str = "cross
 
 
 # --------------------------------------------------------------------------
-# Exponential moving average
+# Exponential moving averages
 # --------------------------------------------------------------------------
 
-def _local_ema(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
-    """EMA of one time chunk started from a zero state.
+def decay_rows(alpha: float, passes: int = 1) -> int:
+    """Rows after which an arbitrary starting value has decayed below ``e**-40``
+    (about 4e-18, under double rounding) through ``passes`` chained averages."""
+    q = 1.0 - alpha
+    if q <= 0.0:
+        return passes
+    return passes * (int(math.ceil(40.0 / -math.log(q))) + 1)
+
 
-    With ``q = 1 - alpha`` the true value at local row k is
-    ``local_k + q**(k + 1) * carry`` where ``carry`` is the value entering the
-    chunk, so chunks can be evaluated independently and stitched afterwards.
+def ema_passes(x: np.ndarray, g: np.ndarray, alpha: float, span: int, passes: int):
+    """Chained EMA passes over rows with consecutive global positions ``g``.
+
+    Pass p (from 0) starts at global row ``p * (span - 1)``, seeded with its
+    input there (the first pass with the first value), and is defined from
+    ``(p + 1) * (span - 1)`` on.  When the rows begin inside a series
+    (``g[0] > 0``) the leading rows are an overlap: each pass starts there
+    from its own input and the error of that start decays geometrically.
     """
-    pdf = pdf.sort_values("datetime", kind="mergesort")
-    x = pdf["_x"].to_numpy(dtype="float64")
-    q = 1.0 - alpha
-    local = np.empty(len(x))
-    acc = 0.0
-    for i, v in enumerate(x):
-        acc = alpha * v + q * acc
-        local[i] = acc
-    out = pdf[["_k", "_chunk", "datetime"]].copy()
-    out["_pos"] = np.arange(len(x), dtype="int64")
-    out["_local"] = local
-    out["_first"] = x[0] if len(x) else np.nan
-    return out
-
-
-def _stitch(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
-    """Fold chunk summaries of one series in time order into carry-in values."""
-    pdf = pdf.sort_values("_chunk")
     q = 1.0 - alpha
-    carry = float(pdf["_first"].iloc[0])  # seeding with the first value makes e_0 = x_0
-    offset = 0
-    carries, offsets = [], []
-    for m, last in zip(pdf["_m"].to_numpy(), pdf["_last"].to_numpy()):
-        carries.append(carry)
-        offsets.append(offset)
-        carry = last + (q ** int(m)) * carry
-        offset += int(m)
-    out = pdf[["_k", "_chunk"]].copy()
-    out["_carry"] = carries
-    out["_offset"] = np.asarray(offsets, dtype="int64")
-    return out
+    n = len(x)
+    outs = []
+    cur = x
+    for p in range(passes):
+        start = p * (span - 1)
+        e = np.full(n, np.nan)
+        acc = math.nan
+        for i in range(n):
+            if g[i] < start:
+                continue
+            v = cur[i]
+            acc = v if math.isnan(acc) else alpha * v + q * acc
+            e[i] = acc
+        e[g < start + span - 1] = np.nan
+        outs.append(e)
+        cur = e
+    return outs
 
 
 def ema(df: DataFrame, col: str = "close", span: int = 14, keys=("symbol",), out: str = "ema",
-        chunk_days: int = 30) -> DataFrame:
+        passes: int = 1, outs=None, chunk_rows: int = 20000, chunk_days: int = 30) -> DataFrame:
     """Exponential moving average ``e = a*x + (1-a)*e_prev`` with ``a = 2/(span+1)``.
 
-    Seeded with the first non-null value; null until ``span`` non-null values
-    have been seen; null inputs are skipped and give a null output.
-
-    The recurrence is linear, so it runs in three distributed steps: each
-    (series, time chunk) computes its EMA from a zero state in parallel
-    (bounded task size), the tiny per-chunk summaries are folded per series
-    into carry-in values, and every row adds ``q**(k+1) * carry``.  Results do
-    not depend on how long a series is.
+    Seeded with the first non-null value and null until ``span`` non-null
+    values have been seen; null inputs are skipped and give null.  With
+    ``passes > 1`` the average is applied again to its own output (each pass
+    starting at the previous pass's first value); ``outs`` names every pass.
+
+    A whole series never has to sit in one task.  Rows are numbered within
+    each series from per-(series, time chunk) counts, cut into blocks of
+    ``chunk_rows`` rows, and every block also receives the rows just before it
+    (enough for a wrong starting value to decay below double rounding).  The
+    blocks are evaluated in parallel by a grouped pandas function, so a series
+    of any length gives the same values as one sequential pass.
     """
     keys = list(keys)
     alpha = 2.0 / (span + 1.0)
-    chunk_seconds = int(chunk_days) * 86400
-    key_struct = F.struct(*[F.col(k) for k in keys])
-    base = df.withColumn("_k", F.to_json(key_struct))
-    rows = (base.filter(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
-            .select("_k", "datetime", F.col(col).cast("double").alias("_x"),
-                    F.floor(F.unix_seconds("datetime") / F.lit(chunk_seconds)).alias("_chunk")))
-    local_schema = T.StructType([
-        T.StructField("_k", T.StringType()), T.StructField("_chunk", T.LongType()),
-        T.StructField("datetime", T.TimestampType()), T.StructField("_pos", T.LongType()),
-        T.StructField("_local", T.DoubleType()), T.StructField("_first", T.DoubleType())])
-    local = rows.groupBy("_k", "_chunk").applyInPandas(
-        lambda pdf: _local_ema(pdf, alpha), local_schema)
-    summaries = (local.groupBy("_k", "_chunk")
-                 .agg(F.count(F.lit(1)).alias("_m"),
-                      F.max_by("_local", "_pos").alias("_last"),
-                      F.first("_first").alias("_first")))
-    stitch_schema = T.StructType([
-        T.StructField("_k", T.StringType()), T.StructField("_chunk", T.LongType()),
-        T.StructField("_carry", T.DoubleType()), T.StructField("_offset", T.LongType())])
-    carries = summaries.groupBy("_k").applyInPandas(lambda pdf: _stitch(pdf, alpha), stitch_schema)
-    q = 1.0 - alpha
-    values = (local.join(carries, ["_k", "_chunk"], "inner")
-              .select("_k", "datetime",
-                      F.when(F.col("_offset") + F.col("_pos") >= span - 1,
-                             F.col("_local") + F.pow(F.lit(q), F.col("_pos") + 1) * F.col("_carry"))
-                      .alias(out)))
-    return base.join(values, ["_k", "datetime"], "left").select(*df.columns, out)
+    names = list(outs) if outs else ([out] if passes == 1 else
+                                     [f"{out}_{p + 1}" for p in range(passes)])
+    overlap = decay_rows(alpha, passes) + passes * span
+    block = max(int(chunk_rows), 2 * overlap)
+    value = F.col(col).cast("double")
+    valid = value.isNotNull() & ~F.isnan(value)
+    base = df.withColumn("_x", value)
+    good = (base.filter(valid)
+            .withColumn("_tc", F.floor(F.unix_seconds("datetime") / F.lit(int(chunk_days) * 86400))))
+    counts = good.groupBy(*keys, "_tc").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_tc").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    within = Window.partitionBy(*keys, "_tc").orderBy("datetime")
+    numbered = (good.join(offsets, [*keys, "_tc"])
+                .withColumn("_g", F.col("_off") + F.row_number().over(within) - 1)
+                .drop("_off", "_tc"))
+    blk = F.floor(F.col("_g") / F.lit(block))
+    tail = F.pmod(F.col("_g"), F.lit(block)) >= block - overlap
+    targets = F.when(tail, F.array(F.struct(blk.alias("_b"), F.lit(False).alias("_ov")),
+                                   F.struct((blk + 1).alias("_b"), F.lit(True).alias("_ov"))))\
+        .otherwise(F.array(F.struct(blk.alias("_b"), F.lit(False).alias("_ov"))))
+    spread = numbered.withColumn("_t", F.explode(targets)).select("*", "_t._b", "_t._ov").drop("_t")
+    passthrough = list(df.columns)
+    schema = T.StructType([*df.schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_g", kind="mergesort")
+        res = ema_passes(pdf["_x"].to_numpy(dtype="float64"), pdf["_g"].to_numpy(dtype="int64"),
+                         alpha, span, passes)
+        keep = ~pdf["_ov"].to_numpy(dtype=bool)
+        result = pdf.loc[keep, passthrough].copy()
+        for name, e in zip(names, res):
+            result[name] = e[keep]
+        return result
+
+    computed = spread.groupBy(*keys, "_b").applyInPandas(run, schema)
+    skipped = base.filter(~valid).select(
+        *passthrough, *[F.lit(None).cast("double").alias(n) for n in names])
+    return computed.unionByName(skipped)
 
 
 def trix(df: DataFrame, col: str = "close", n: int = 14, keys=("symbol",),
-         chunk_days: int = 30) -> DataFrame:
+         chunk_rows: int = 20000) -> DataFrame:
     """TRIX: ``100 * (ema3 / previous ema3 - 1)`` of a triple EMA, and its
-    ``n``-row mean as the signal line (null until ``n`` TRIX values exist)."""
+    ``n``-row mean as the signal line (null until ``n`` TRIX values exist).
+
+    The three passes run together in one distributed pass (see :func:`ema`).
+    """
     keys = list(keys)
-    x = ema(df, col, n, keys, "_e1", chunk_days)
-    x = ema(x, "_e1", n, keys, "_e2", chunk_days)
-    x = ema(x, "_e2", n, keys, "_e3", chunk_days)
+    x = ema(df, col, n, keys, passes=3, outs=["_e1", "_e2", "_e3"], chunk_rows=chunk_rows)
     w = series_window(keys)
     x = x.withColumn("trix", F.lit(100.0) * (safe_div(F.col("_e3"), F.lag("_e3").over(w)) - 1))
     wn = trailing(w, n)

@@ -70,11 +70,9 @@ def evaluate_strategies(spark: SparkSession, root: str, start: str = "2024-01-01
     rows = rows.filter((F.to_date("datetime") >= F.lit(start).cast("date"))
                        & (F.to_date("datetime") <= F.lit(end).cast("date")))
     curve = bt.equity_curve(rows, K)
-    report = bt.performance_report(curve, K)
-    model_type = rows.groupBy(*K).agg(F.max_by("model_type", "datetime").alias("model_type"))
-    return report.join(model_type, K, "inner").select(
-        *K, "model_type", "initial_balance", "final_balance", "total_return_pct", "sharpe",
-        "sortino", "win_ratio_pct", "max_drawdown_pct", "cumulative_return_pct")
+    # the model type of each strategy's latest row
+    return bt.performance_report(curve, K,
+                                 extra={"model_type": F.max_by("model_type", "datetime")})
 
 
 def export_evaluation(spark: SparkSession, root: str, out: str, start: str = "2024-01-01",

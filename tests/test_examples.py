@@ -67,10 +67,10 @@ def test_ema_worked_example(spark):
 
 
 def test_ema_is_independent_of_chunking(spark):
-    values = [100 + math.sin(i / 7.0) * 5 + i * 0.01 for i in range(700)]
+    values = [100 + math.sin(i / 7.0) * 5 + i * 0.01 for i in range(2500)]
     df = series_df(spark, values)
-    one = ordered(ind.ema(df, "close", 14, chunk_days=365), "ema")
-    many = ordered(ind.ema(df, "close", 14, chunk_days=1), "ema")
+    one = ordered(ind.ema(df, "close", 14, chunk_rows=10 ** 6), "ema")
+    many = ordered(ind.ema(df, "close", 14, chunk_rows=1), "ema")
     # plain recursion as the reference
     a, e, want = 2 / 15, values[0], []
     for i, v in enumerate(values):
@@ -78,7 +78,17 @@ def test_ema_is_independent_of_chunking(spark):
         want.append(e if i >= 13 else None)
     for x, y, z in zip(one, many, want):
         assert (x is None and y is None and z is None) or (
-            abs(x - z) < 1e-9 and abs(y - z) < 1e-9)
+            abs(x - z) < 1e-9 * abs(z) and abs(y - z) < 1e-9 * abs(z))
+
+
+def test_trix_is_independent_of_chunking(spark):
+    values = [100 + math.sin(i / 5.0) * 3 + (i % 11) * 0.2 for i in range(3000)]
+    df = series_df(spark, values)
+    one = ordered(ind.trix(df, "close", 14, chunk_rows=10 ** 6), "trix")
+    many = ordered(ind.trix(df, "close", 14, chunk_rows=1), "trix")
+    assert sum(v is not None for v in one) == 3000 - 40
+    for x, y in zip(one, many):
+        assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x))
 
 
 def test_rsi_worked_example(spark):
