@@ -513,3 +513,37 @@ SELECT symbol, datetime, CAST(s AS VARCHAR) AS timestamp, open, high, low, close
        year(datetime) AS year
 FROM q WHERE rn = 1
 """
+
+PROMOTE_TEXT_BRONZE_SQL = """
+WITH ref AS (SELECT max(load_date) AS d FROM bronze_quotes),
+b AS (
+  SELECT q.symbol, coalesce(q.base_currency, 'USD') AS base_currency, q.type, q.frequency,
+         CAST(coalesce(TRY_STRPTIME(trim(q.datetime), '%Y-%m-%d %H:%M:%S'),
+                       TRY_STRPTIME(trim(q.datetime), '%Y-%m-%d')) AS TIMESTAMPTZ) AS datetime,
+         q.open, q.high, q.low, q.close,
+         CASE WHEN trim(q.volume) = '' THEN NULL
+              ELSE nullif(TRY_CAST(trim(q.volume) AS DOUBLE), 'NaN'::DOUBLE) END AS volume,
+         q.load_date
+  FROM bronze_quotes q, ref
+  WHERE q.load_date BETWEEN ref.d - INTERVAL 2 DAY AND ref.d),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, base_currency, frequency, datetime
+        ORDER BY load_date DESC, close DESC, high DESC, low DESC, open DESC,
+                 volume DESC NULLS LAST, type DESC) AS rn
+    FROM b WHERE datetime IS NOT NULL) WHERE rn = 1),
+marks AS (SELECT symbol, frequency, max(end_datetime) AS e FROM coverage_marks
+          WHERE stage = 'silver' GROUP BY symbol, frequency)
+SELECT o.symbol, o.base_currency, o.type, o.datetime, CAST(o.datetime AS DATE) AS date,
+       strftime(o.datetime, '%H:%M:%S') AS time, o.frequency, year(o.datetime) AS year,
+       month(o.datetime) AS month, day(o.datetime) AS day,
+       CASE WHEN isnan(o.open) THEN NULL ELSE o.open END AS open,
+       CASE WHEN isnan(o.high) THEN NULL ELSE o.high END AS high,
+       CASE WHEN isnan(o.low) THEN NULL ELSE o.low END AS low,
+       CASE WHEN isnan(o.close) THEN NULL ELSE o.close END AS close,
+       o.volume, CAST(NULL AS INTEGER) AS trades, (SELECT d FROM ref) AS audit_time
+FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = o.frequency
+WHERE (m.e IS NULL OR o.datetime > m.e)
+  AND NOT EXISTS (SELECT 1 FROM silver_bars s WHERE s.symbol = o.symbol
+                  AND s.frequency = o.frequency AND s.datetime = o.datetime)
+"""
