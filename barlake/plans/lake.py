@@ -547,3 +547,163 @@ WHERE (m.e IS NULL OR o.datetime > m.e)
   AND NOT EXISTS (SELECT 1 FROM silver_bars s WHERE s.symbol = o.symbol
                   AND s.frequency = o.frequency AND s.datetime = o.datetime)
 """
+
+_MARKS_SQL = """
+marks AS (SELECT symbol, frequency, max(end_datetime) AS e FROM coverage_marks
+          WHERE stage = 'bronze' GROUP BY symbol, frequency),
+load AS (SELECT CAST(max(fetched_at) AS DATE) AS d FROM landed_payloads)"""
+
+_RESULT_ROWS_SQL = """
+WITH p AS (
+  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
+  WHERE feed = '{feed}' AND json_valid(payload) AND json_type(payload, '$.result') = 'OBJECT'
+    AND coalesce(json_array_length(payload, '$.error'), 0) = 0),
+e AS (SELECT *, json_keys(payload, '$.result') AS ks FROM p),
+r AS (
+  SELECT symbol, payload_id, fetched_at,
+         unnest(CAST(json_extract(payload, '$.result."' || ks[1] || '"') AS JSON[])) AS a
+  FROM e WHERE len(ks) > 0 AND json_type(payload, '$.result."' || ks[1] || '"') = 'ARRAY'),"""
+
+
+def _num_sql(expr: str) -> str:
+    return f"nullif(TRY_CAST(trim({expr}) AS DOUBLE), 'NaN'::DOUBLE)"
+
+
+def _at(i: int) -> str:
+    return f"json_extract_string(a, '$[{i}]')"
+
+
+INGEST_TRADE_PAYLOADS_SQL = _RESULT_ROWS_SQL.format(feed="trades") + f"""
+v AS (
+  SELECT symbol, fetched_at, payload_id, {_num_sql(_at(0))} AS price, {_num_sql(_at(1))} AS volume,
+         CAST(round(coalesce(TRY_CAST(trim({_at(2)}) AS DECIMAL(30, 9)),
+                             CAST(TRY_CAST(trim({_at(2)}) AS DOUBLE) AS DECIMAL(30, 9)))
+                    * 1000000) AS BIGINT) AS us,
+         TRY_CAST(trim({_at(6)}) AS BIGINT) AS trade_id
+  FROM r),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_id
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM v WHERE price IS NOT NULL AND volume IS NOT NULL AND us IS NOT NULL
+      AND trade_id IS NOT NULL) WHERE rn = 1),
+bars AS (
+  SELECT symbol, CAST(make_timestamp((us // 900000000) * 900000000) AS TIMESTAMPTZ) AS datetime,
+         arg_min(price, (us, trade_id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (us, trade_id)) AS close, sum(volume) AS volume,
+         CAST(count(*) AS INTEGER) AS trades
+  FROM one GROUP BY ALL),
+{_MARKS_SQL}
+SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
+       b.open, b.high, b.low, b.close, b.volume, b.trades, 'ApiTrades' AS origin,
+       (SELECT d FROM load) AS load_date, year(b.datetime) AS year
+FROM bars b LEFT JOIN marks m ON m.symbol = b.symbol AND m.frequency = '15min'
+WHERE m.e IS NULL OR b.datetime > m.e
+"""
+
+INGEST_CANDLE_PAYLOADS_SQL = _RESULT_ROWS_SQL.format(feed="ohlc") + f"""
+v AS (
+  SELECT symbol, fetched_at, payload_id,
+         CAST(floor({_num_sql(_at(0))}) AS BIGINT) AS s, {_num_sql(_at(1))} AS open,
+         {_num_sql(_at(2))} AS high, {_num_sql(_at(3))} AS low, {_num_sql(_at(4))} AS close,
+         {_num_sql(_at(6))} AS volume, CAST(trunc({_num_sql(_at(7))}) AS INTEGER) AS trades
+  FROM r),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, s
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM v WHERE s IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+      AND close IS NOT NULL AND volume IS NOT NULL) WHERE rn = 1),
+{_MARKS_SQL}
+SELECT o.symbol, to_timestamp(o.s) AS datetime, CAST(o.s AS VARCHAR) AS timestamp, o.open,
+       o.high, o.low, o.close, o.volume, o.trades, 'ApiOHLC' AS origin,
+       (SELECT d FROM load) AS load_date, year(to_timestamp(o.s)) AS year
+FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = '15min'
+WHERE m.e IS NULL OR to_timestamp(o.s) > m.e
+"""
+
+INGEST_COLUMN_ARRAYS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
+  WHERE feed = 'arrays' AND json_valid(payload) AND json_type(payload, '$.t') = 'ARRAY'),
+i AS (SELECT *, unnest(range(CAST(json_array_length(payload, '$.t') AS BIGINT))) AS i FROM p),
+v AS (
+  SELECT symbol, fetched_at, payload_id,
+         CAST(floor({_num_sql("json_extract_string(payload, '$.t[' || i || ']')")}) AS BIGINT) AS s,
+         {_num_sql("json_extract_string(payload, '$.o[' || i || ']')")} AS open,
+         {_num_sql("json_extract_string(payload, '$.h[' || i || ']')")} AS high,
+         {_num_sql("json_extract_string(payload, '$.l[' || i || ']')")} AS low,
+         {_num_sql("json_extract_string(payload, '$.c[' || i || ']')")} AS close,
+         {_num_sql("json_extract_string(payload, '$.v[' || i || ']')")} AS volume
+  FROM i),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, s
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM v WHERE s IS NOT NULL AND close IS NOT NULL) WHERE rn = 1),
+{_MARKS_SQL}
+SELECT o.symbol, to_timestamp(o.s) AS datetime, CAST(o.s AS VARCHAR) AS timestamp, o.open,
+       o.high, o.low, o.close, o.volume, CAST(NULL AS INTEGER) AS trades, 'scraping' AS origin,
+       (SELECT d FROM load) AS load_date, year(to_timestamp(o.s)) AS year
+FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = '15min'
+WHERE m.e IS NULL OR to_timestamp(o.s) > m.e
+"""
+
+INGEST_RATE_PAYLOADS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
+  WHERE feed = 'rates' AND json_valid(payload) AND json_type(payload, '$.response') = 'OBJECT'),
+d AS (SELECT *, unnest(json_keys(payload, '$.response')) AS dk FROM p),
+c AS (SELECT *, unnest(json_keys(payload, '$.response."' || dk || '"')) AS ck FROM d
+      WHERE json_type(payload, '$.response."' || dk || '"') = 'OBJECT'),
+v AS (
+  SELECT symbol || ck AS pair, TRY_CAST(TRY_STRPTIME(dk, '%Y-%m-%d') AS DATE) AS date,
+         symbol AS base,
+         {_num_sql("json_extract_string(payload, '$.response.\"' || dk || '\".\"' || ck || '\"')")}
+           AS rate, fetched_at, payload_id
+  FROM c)
+SELECT pair AS symbol, date, base, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY pair, date ORDER BY fetched_at DESC, payload_id DESC)
+    AS rn
+  FROM v WHERE date IS NOT NULL AND rate IS NOT NULL) WHERE rn = 1
+"""
+
+_RECORD_FIELDS = "open, high, low, close, volume"
+
+INGEST_VENDOR_RECORDS_SQL = f"""
+WITH p AS (
+  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
+  WHERE feed = 'records' AND json_valid(payload)),
+recs AS (
+  SELECT symbol, fetched_at, payload_id, '15min' AS frequency,
+         unnest(CAST(json_extract(payload, '$') AS JSON[])) AS a
+  FROM p WHERE json_type(payload) = 'ARRAY'
+  UNION ALL
+  SELECT symbol, fetched_at, payload_id, '1day' AS frequency,
+         unnest(CAST(json_extract(payload, '$.historical') AS JSON[])) AS a
+  FROM p WHERE json_type(payload) = 'OBJECT' AND json_type(payload, '$.historical') = 'ARRAY'),
+v AS (
+  SELECT symbol, fetched_at, payload_id, frequency,
+         json_extract_string(a, '$.date') AS datetime,
+         {", ".join(f"{_num_sql(chr(39).join(['json_extract_string(a, ', '$.' + f, ')']))} AS {f}"
+                    for f in ["open", "high", "low", "close", "volume"])}
+  FROM recs WHERE json_type(a) = 'OBJECT'),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, frequency, datetime
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM v WHERE datetime IS NOT NULL AND close IS NOT NULL) WHERE rn = 1),
+{_MARKS_SQL}
+SELECT o.symbol, o.frequency, o.datetime, left(o.datetime, 10) AS date, o.open, o.high, o.low,
+       o.close, o.volume, 'USD' AS base_currency, 'records' AS source,
+       CASE WHEN starts_with(o.symbol, 'USD') THEN 'forex' ELSE 'commodities' END AS type,
+       year(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS year,
+       month(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS month,
+       day(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS day,
+       (SELECT d FROM load) AS load_date
+FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = o.frequency
+WHERE m.e IS NULL OR coalesce(TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d %H:%M:%S'),
+                               TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d'))::TIMESTAMPTZ > m.e
+   OR coalesce(TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d %H:%M:%S'),
+               TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d')) IS NULL
+"""
