@@ -138,3 +138,30 @@ def test_stop_take_stream_matches_batch(spark):
     streamed = streams.stop_take_stream(spark, root)
     batch = indicators.stop_take_signals(spark, root)
     assert batch.exceptAll(streamed.select(*batch.columns)).count() == 0
+
+
+def test_bar_csv_folder_and_exports(spark, scratch_dir):
+    # made-up historic files: one crypto file and two overlapping index files
+    folder = os.path.join(scratch_dir, "bars")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "XBTUSD_15.csv"), "w") as fh:
+        fh.write("1704067200,1,2,0.5,1.5,10,3\n\n1704068100,1.5,2,1,1.8,nan,4\r\n")
+    with open(os.path.join(folder, "DAX_a.csv"), "w") as fh:
+        fh.write("1704067200,10,11,9,10.5,100,\n")
+    with open(os.path.join(folder, "DAX_b.csv"), "w") as fh:
+        fh.write("1704067200,10,11,9,10.7,100,\n")
+    from barlake.sources.files import conform, read_bar_csv, read_export_csv
+    bars = {(r.symbol, r.datetime): r for r in read_bar_csv(spark, folder).collect()}
+    assert len(bars) == 3 and bars[("DAX", T0)].close == 10.7
+    assert bars[("XBTUSD", T0 + dt.timedelta(minutes=15))].volume is None
+    export = os.path.join(scratch_dir, "export.csv")
+    with open(export, "w") as fh:
+        fh.write(",datetime,close,signal\n0,2024-01-01 00:00:00,10.5,1\n1,2024-01-01 00:15:00,x,0\n")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("datetime", T.TimestampType()),
+                           T.StructField("close", T.DoubleType()),
+                           T.StructField("signal", T.IntegerType())])
+    rows = read_export_csv(spark, export, schema, leading_index=True).orderBy("datetime").collect()
+    assert [r.close for r in rows] == [10.5, None] and rows[0].signal == 1
+    assert conform(spark.createDataFrame([("1.5", "a")], "close string, extra string"),
+                   schema).first().asDict() == {"datetime": None, "close": 1.5, "signal": None}
