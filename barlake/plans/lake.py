@@ -553,17 +553,6 @@ marks AS (SELECT symbol, frequency, max(end_datetime) AS e FROM coverage_marks
           WHERE stage = 'bronze' GROUP BY symbol, frequency),
 load AS (SELECT CAST(max(fetched_at) AS DATE) AS d FROM landed_payloads)"""
 
-_RESULT_ROWS_SQL = """
-WITH p AS (
-  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
-  WHERE feed = '{feed}' AND json_valid(payload) AND json_type(payload, '$.result') = 'OBJECT'
-    AND coalesce(json_array_length(payload, '$.error'), 0) = 0),
-e AS (SELECT *, json_keys(payload, '$.result') AS ks FROM p),
-r AS (
-  SELECT symbol, payload_id, fetched_at,
-         unnest(CAST(json_extract(payload, '$.result."' || ks[1] || '"') AS JSON[])) AS a
-  FROM e WHERE len(ks) > 0 AND json_type(payload, '$.result."' || ks[1] || '"') = 'ARRAY'),"""
-
 
 def _num_sql(expr: str) -> str:
     return f"nullif(TRY_CAST(trim({expr}) AS DOUBLE), 'NaN'::DOUBLE)"
@@ -573,48 +562,71 @@ def _at(i: int) -> str:
     return f"json_extract_string(a, '$[{i}]')"
 
 
-INGEST_TRADE_PAYLOADS_SQL = _RESULT_ROWS_SQL.format(feed="trades") + f"""
-v AS (
+def _result_rows_ctes(feed: str, p: str) -> str:
+    """CTEs ``{p}p``, ``{p}e``, ``{p}r``: the rows under the first key of ``result`` of
+    valid, error-free payloads of one feed."""
+    return f"""
+{p}p AS (
+  SELECT payload_id, symbol, fetched_at, payload FROM landed_payloads
+  WHERE feed = '{feed}' AND json_valid(payload) AND json_type(payload, '$.result') = 'OBJECT'
+    AND coalesce(json_array_length(payload, '$.error'), 0) = 0),
+{p}e AS (SELECT *, json_keys(payload, '$.result') AS ks FROM {p}p),
+{p}r AS (
+  SELECT symbol, payload_id, fetched_at,
+         unnest(CAST(json_extract(payload, '$.result."' || ks[1] || '"') AS JSON[])) AS a
+  FROM {p}e WHERE len(ks) > 0 AND json_type(payload, '$.result."' || ks[1] || '"') = 'ARRAY'),"""
+
+
+def _trade_bar_ctes(p: str = "") -> str:
+    """CTEs ending in ``{p}bars``: 15-minute bars of the decoded trade pages."""
+    return _result_rows_ctes("trades", p) + f"""
+{p}v AS (
   SELECT symbol, fetched_at, payload_id, {_num_sql(_at(0))} AS price, {_num_sql(_at(1))} AS volume,
          CAST(round(coalesce(TRY_CAST(trim({_at(2)}) AS DECIMAL(30, 9)),
                              CAST(TRY_CAST(trim({_at(2)}) AS DOUBLE) AS DECIMAL(30, 9)))
                     * 1000000) AS BIGINT) AS us,
          TRY_CAST(trim({_at(6)}) AS BIGINT) AS trade_id
-  FROM r),
-one AS (
+  FROM {p}r),
+{p}one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, trade_id
                                  ORDER BY fetched_at DESC, payload_id DESC) AS rn
-    FROM v WHERE price IS NOT NULL AND volume IS NOT NULL AND us IS NOT NULL
+    FROM {p}v WHERE price IS NOT NULL AND volume IS NOT NULL AND us IS NOT NULL
       AND trade_id IS NOT NULL) WHERE rn = 1),
-bars AS (
+{p}bars AS (
   SELECT symbol, CAST(make_timestamp((us // 900000000) * 900000000) AS TIMESTAMPTZ) AS datetime,
          arg_min(price, (us, trade_id)) AS open, max(price) AS high, min(price) AS low,
          arg_max(price, (us, trade_id)) AS close, sum(volume) AS volume,
          CAST(count(*) AS INTEGER) AS trades
-  FROM one GROUP BY ALL),
-{_MARKS_SQL}
-SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
-       b.open, b.high, b.low, b.close, b.volume, b.trades, 'ApiTrades' AS origin,
-       (SELECT d FROM load) AS load_date, year(b.datetime) AS year
-FROM bars b LEFT JOIN marks m ON m.symbol = b.symbol AND m.frequency = '15min'
-WHERE m.e IS NULL OR b.datetime > m.e
-"""
+  FROM {p}one GROUP BY ALL),"""
 
-INGEST_CANDLE_PAYLOADS_SQL = _RESULT_ROWS_SQL.format(feed="ohlc") + f"""
-v AS (
+
+def _candle_ctes(p: str = "") -> str:
+    """CTEs ending in ``{p}one``: decoded candles, the latest fetch per symbol and time."""
+    return _result_rows_ctes("ohlc", p) + f"""
+{p}v AS (
   SELECT symbol, fetched_at, payload_id,
          CAST(floor({_num_sql(_at(0))}) AS BIGINT) AS s, {_num_sql(_at(1))} AS open,
          {_num_sql(_at(2))} AS high, {_num_sql(_at(3))} AS low, {_num_sql(_at(4))} AS close,
          {_num_sql(_at(6))} AS volume, CAST(trunc({_num_sql(_at(7))}) AS INTEGER) AS trades
-  FROM r),
-one AS (
+  FROM {p}r),
+{p}one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, s
                                  ORDER BY fetched_at DESC, payload_id DESC) AS rn
-    FROM v WHERE s IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
-      AND close IS NOT NULL AND volume IS NOT NULL) WHERE rn = 1),
-{_MARKS_SQL}
+    FROM {p}v WHERE s IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+      AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL) WHERE rn = 1),"""
+
+
+INGEST_TRADE_PAYLOADS_SQL = "WITH" + _trade_bar_ctes() + _MARKS_SQL + """
+SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
+       b.open, b.high, b.low, b.close, b.volume, b.trades, 'ApiTrades' AS origin,
+       (SELECT d FROM load) AS load_date, year(b.datetime) AS year
+FROM bars b LEFT JOIN marks m ON m.symbol = b.symbol AND m.frequency = '15min'
+WHERE m.e IS NULL OR b.datetime > m.e
+"""
+
+INGEST_CANDLE_PAYLOADS_SQL = "WITH" + _candle_ctes() + _MARKS_SQL + """
 SELECT o.symbol, to_timestamp(o.s) AS datetime, CAST(o.s AS VARCHAR) AS timestamp, o.open,
        o.high, o.low, o.close, o.volume, o.trades, 'ApiOHLC' AS origin,
        (SELECT d FROM load) AS load_date, year(to_timestamp(o.s)) AS year
@@ -707,3 +719,25 @@ WHERE m.e IS NULL OR coalesce(TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d %H:%M:%S'
    OR coalesce(TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d %H:%M:%S'),
                TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d')) IS NULL
 """
+
+
+DAILY_CRYPTO_LOAD_SQL = "WITH" + _trade_bar_ctes("t_") + _candle_ctes("c_") + """
+today AS (SELECT CAST(max(fetched_at) AS DATE) AS d FROM landed_payloads),
+plan AS (
+  SELECT symbol, max(end_datetime) AS mark,
+         CASE WHEN (SELECT d FROM today) - CAST(max(end_datetime) AS DATE) < 7 THEN 'ohlc'
+              ELSE 'trades' END AS feed
+  FROM coverage_marks WHERE stage = 'bronze' AND type = 'cryptos' AND frequency = '15min'
+  GROUP BY symbol),
+bars AS (
+  SELECT symbol, datetime, open, high, low, close, volume, trades, 'trades' AS feed FROM t_bars
+  UNION ALL
+  SELECT symbol, to_timestamp(s), open, high, low, close, volume, trades, 'ohlc' FROM c_one)
+SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
+       b.open, b.high, b.low, b.close, b.volume, CAST(b.trades AS INTEGER) AS trades,
+       CASE WHEN b.feed = 'ohlc' THEN 'ApiOHLC' ELSE 'ApiTrades' END AS origin,
+       (SELECT d FROM today) AS load_date, year(b.datetime) AS year
+FROM bars b JOIN plan p ON p.symbol = b.symbol AND p.feed = b.feed
+WHERE b.datetime > p.mark
+  AND b.datetime < CAST((SELECT d FROM today) + INTERVAL 1 DAY AS TIMESTAMPTZ)
+"""
