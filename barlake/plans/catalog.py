@@ -84,3 +84,47 @@ SELECT position, username, model_name, model_version, page_count FROM (
   FROM cat)
 WHERE position BETWEEN 1 AND 5
 """
+
+
+def marketplace_listing(spark: SparkSession, root: str, start: str = "2024-01-01",
+                        end: str = "2024-09-01") -> DataFrame:
+    """Every published strategy version as the marketplace shows it: catalog fields,
+    ratings (stored plus newly submitted) and the evaluation metrics of its
+    signals for the same symbol and frequency over ``[start, end]`` (null when
+    the strategy has published no signals)."""
+    from pyspark.sql import functions as F
+    from barlake.plans.backtests import evaluate_strategies
+
+    records = read_table(spark, root, "model_catalog")
+    listing = cat.read_catalog(records)
+    paths = records.select("metadata_path", F.split("metadata_path", "/").alias("_p")).select(
+        "metadata_path", F.element_at("_p", 2).alias("username"),
+        F.element_at("_p", 3).alias("model_name"), F.element_at("_p", 4).alias("model_version"))
+    ratings = cat.average_ratings(records, read_table(spark, root, "rating_events")) \
+        .join(paths, "metadata_path").drop("metadata_path")
+    metrics = evaluate_strategies(spark, root, start, end).drop("model_type")
+    keys = ["username", "model_name", "model_version"]
+    return (listing.drop("ratings", "n_ratings")
+            .join(ratings, keys, "left")
+            .join(metrics, [*keys, "symbol", "frecuency"], "left")
+            .select(*keys, "model_type", "symbol", "frecuency", "description", "n_ratings",
+                    "mean_rating", "stars", "final_balance", "total_return_pct", "sharpe",
+                    "sortino", "win_ratio_pct", "max_drawdown_pct"))
+
+
+def _marketplace_sql() -> str:
+    from barlake.plans.backtests import EVALUATE_STRATEGIES_SQL
+    return _CATALOG + """
+, r AS (""" + AVERAGE_RATINGS_SQL + """),
+ev AS (""" + EVALUATE_STRATEGIES_SQL + """)
+SELECT c.username, c.model_name, c.model_version, c.model_type, c.symbol, c.frecuency,
+       c.description, r.n_ratings, r.mean_rating, r.stars, ev.final_balance,
+       ev.total_return_pct, ev.sharpe, ev.sortino, ev.win_ratio_pct, ev.max_drawdown_pct
+FROM cat c LEFT JOIN r USING (metadata_path)
+LEFT JOIN ev ON ev.username = c.username AND ev.model_name = c.model_name
+  AND ev.model_version = c.model_version AND ev.symbol = c.symbol
+  AND ev.frecuency = c.frecuency
+"""
+
+
+MARKETPLACE_LISTING_SQL = _marketplace_sql()

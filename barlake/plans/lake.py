@@ -741,3 +741,38 @@ FROM bars b JOIN plan p ON p.symbol = b.symbol AND p.feed = b.feed
 WHERE b.datetime > p.mark
   AND b.datetime < CAST((SELECT d FROM today) + INTERVAL 1 DAY AS TIMESTAMPTZ)
 """
+
+
+def coverage_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stored catalog mark lags the bars actually held in bronze and
+    silver: a stale mark makes the next incremental load re-fetch and re-append
+    bars.  One row per stage and series present in either the catalog or the
+    tables; ``lag_minutes`` is the actual last bar time minus the marked one."""
+    actual = lake.coverage(read_table(spark, root, "bronze_bars"),
+                           read_table(spark, root, "bronze_quotes"),
+                           read_table(spark, root, "silver_bars"))
+    keys = ["stage", "symbol", "frequency"]
+    marks = (read_table(spark, root, "coverage_marks").groupBy(*keys)
+             .agg(F.max("end_datetime").alias("marked_end")))
+    stored = actual.groupBy(*keys).agg(F.max("end_datetime").alias("actual_end"))
+    lag = (F.unix_seconds("actual_end") - F.unix_seconds("marked_end")) / F.lit(60)
+    return (stored.join(marks, keys, "full")
+            .select(*keys, "marked_end", "actual_end", F.floor(lag).cast("long").alias("lag_minutes"),
+                    F.when(F.col("marked_end").isNull(), F.lit("unmarked"))
+                    .when(F.col("actual_end").isNull(), F.lit("no_bars"))
+                    .when(F.col("actual_end") > F.col("marked_end"), F.lit("stale"))
+                    .otherwise(F.lit("current")).alias("status")))
+
+
+COVERAGE_DRIFT_SQL = """
+WITH a AS (SELECT stage, symbol, frequency, max(end_datetime) AS actual_end
+           FROM (""" + REFRESH_COVERAGE_SQL + """) GROUP BY ALL),
+m AS (SELECT stage, symbol, frequency, max(end_datetime) AS marked_end
+      FROM coverage_marks GROUP BY ALL)
+SELECT coalesce(a.stage, m.stage) AS stage, coalesce(a.symbol, m.symbol) AS symbol,
+       coalesce(a.frequency, m.frequency) AS frequency, m.marked_end, a.actual_end,
+       CAST(floor((epoch(a.actual_end) - epoch(m.marked_end)) / 60) AS BIGINT) AS lag_minutes,
+       CASE WHEN m.marked_end IS NULL THEN 'unmarked' WHEN a.actual_end IS NULL THEN 'no_bars'
+            WHEN a.actual_end > m.marked_end THEN 'stale' ELSE 'current' END AS status
+FROM a FULL JOIN m ON a.stage = m.stage AND a.symbol = m.symbol AND a.frequency = m.frequency
+"""
