@@ -19,6 +19,7 @@ and the current result is the latest version of every key.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,13 @@ def state_root(spark: SparkSession, job: str, source: str) -> str:
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_barlake_state"
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    # The state belongs to one source folder; a local source also contributes
+    # its files' modification times, so replaced input starts a fresh stream.
+    ident = source
+    if os.path.isdir(source):
+        ident += "|" + "|".join(f"{n}:{os.path.getmtime(os.path.join(source, n))}"
+                                for n in sorted(os.listdir(source)))
+    tag = hashlib.sha1(ident.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/barlake-streams/{job}/{tag}"
 
 
