@@ -165,3 +165,13 @@ def test_bar_csv_folder_and_exports(spark, scratch_dir):
     assert [r.close for r in rows] == [10.5, None] and rows[0].signal == 1
     assert conform(spark.createDataFrame([("1.5", "a")], "close string, extra string"),
                    schema).first().asDict() == {"datetime": None, "close": 1.5, "signal": None}
+
+
+def test_promote_stream_equals_batch_over_all_loads(spark):
+    root = data_root("sf0.01")
+    streamed = streams.promote_stream(spark, root)
+    newest = spark.read.parquet(f"{root}/bronze_quotes.parquet").agg(F.max("load_date")).first()[0]
+    batch = lake_jobs.promote_text_bronze(spark, root, now=str(newest), hours=10 ** 6,
+                                          audit_date=str(newest))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
