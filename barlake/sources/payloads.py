@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import nan_to_null, parse_double
+from barlake.functions.columns import parse_double
 from barlake.operators.bars import pick_one
 
 ENVELOPE = "struct<error: array<string>, result: map<string, string>>"

@@ -4,12 +4,11 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import lake
 from barlake.plans import lake as lake_jobs
-from barlake.schemas import BRONZE_TEXT, COVERAGE, LANDED_PAYLOADS, SILVER
+from barlake.schemas import BRONZE_TEXT, LANDED_PAYLOADS
 from barlake.sources import payloads as pl
 from barlake.sources import sinks
 from barlake.streaming import jobs as streams
