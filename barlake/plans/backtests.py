@@ -230,3 +230,93 @@ SELECT username, model_name, model_version, symbol, frecuency,
        {_METRICS_SELECT}
 FROM curve GROUP BY ALL
 """
+
+
+TRADE_ORDERS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY username, model_name, model_version, symbol, frecuency, datetime
+      ORDER BY close DESC NULLS LAST, signal DESC NULLS LAST) AS rn
+  FROM signal_rows),
+s AS (SELECT username, model_name, model_version, symbol, frecuency, datetime, close,
+             coalesce(signal = 1, false) AS now
+      FROM ranked WHERE rn = 1 AND close IS NOT NULL),
+o AS (SELECT *, coalesce(lag(now) OVER w, false) AS before
+      FROM s WINDOW w AS (PARTITION BY username, model_name, model_version, symbol, frecuency
+                          ORDER BY datetime)),
+ord AS (SELECT * FROM o WHERE now <> before),
+g AS (SELECT *, CASE WHEN NOT now THEN close / lag(close) OVER w END AS growth
+      FROM ord WINDOW w AS (PARTITION BY username, model_name, model_version, symbol, frecuency
+                            ORDER BY datetime)),
+wl AS (SELECT *, 1000.0 * product(coalesce(growth, 1.0)) OVER (
+           PARTITION BY username, model_name, model_version, symbol, frecuency ORDER BY datetime
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wealth
+       FROM g)
+SELECT username, model_name, model_version, symbol, frecuency, datetime,
+       CASE WHEN now THEN 'buy' ELSE 'sell' END AS side, close,
+       CASE WHEN now THEN wealth / close ELSE 0.0 END AS units,
+       CASE WHEN now THEN 0.0 ELSE wealth END AS cash
+FROM wl
+"""
+
+
+def _strategy_report_sql(signal_ctes: str) -> str:
+    """Per-symbol report over a WITH body whose last CTE is ``sig(symbol, datetime,
+    close, signal)``; undefined price ratios count as 1."""
+    return signal_ctes + """,
+f AS (SELECT *, lag(close) OVER w AS pc, lag(signal) OVER w AS ps,
+             row_number() OVER w AS i
+      FROM sig WINDOW w AS (PARTITION BY symbol ORDER BY datetime)),
+g AS (SELECT *, CASE WHEN ps = 1 THEN coalesce(close / nullif(pc, 0), 1.0)
+                     WHEN ps = -1 THEN coalesce(pc / nullif(close, 0), 1.0)
+                     ELSE 1.0 END AS factor FROM f),
+v AS (SELECT *, 10000.0 * product(factor) OVER (PARTITION BY symbol ORDER BY datetime
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value FROM g),
+curve AS (SELECT *, CASE WHEN i > 1 THEN factor - 1 END AS ret,
+                 max(value) OVER (PARTITION BY symbol ORDER BY datetime
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM v)
+SELECT symbol, 10000.0 AS initial_balance, arg_max(value, datetime) AS final_balance,
+       100 * (arg_max(value, datetime) / 10000.0 - 1) AS total_return_pct,
+""" + _METRICS_SELECT + """
+FROM curve GROUP BY symbol
+"""
+
+
+def _rsi_signal_ctes() -> str:
+    from barlake.plans.statements import RESAMPLE_LAST
+    return """
+WITH bars AS (""" + RESAMPLE_LAST + """),
+x AS (
+  SELECT symbol, datetime, close,
+         CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS s,
+         CASE WHEN count(close) OVER w200 = 200 THEN avg(close) OVER w200 END AS l,
+         coalesce(close - lag(close) OVER w, 0) AS chg, row_number() OVER w AS i
+  FROM bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY datetime),
+         w50 AS (PARTITION BY symbol ORDER BY datetime ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY datetime
+                  ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)),
+gl AS (
+  SELECT *, avg(greatest(chg, 0)) OVER w2 AS gain, avg(greatest(-chg, 0)) OVER w2 AS loss
+  FROM x WINDOW w2 AS (PARTITION BY symbol ORDER BY datetime
+                       ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)),
+r AS (
+  SELECT *, CASE WHEN i < 2 THEN 50.0 WHEN gain = 0 AND loss = 0 THEN 50.0
+                 WHEN loss = 0 THEN 100.0 ELSE 100 - 100 / (1 + gain / loss) END AS rsi
+  FROM gl),
+sig AS (
+  SELECT symbol, datetime, close,
+         CASE WHEN rsi < 30 AND s > l THEN 1 WHEN rsi > 80 AND s < l THEN -1 ELSE 0 END AS signal
+  FROM r)"""
+
+
+RSI_STRATEGY_REPORT_SQL = _strategy_report_sql(_rsi_signal_ctes())
+
+
+def _trix_signal_ctes() -> str:
+    from barlake.plans.statements import TRIX_WAVE
+    return TRIX_WAVE.rstrip() + """,
+sig AS (SELECT symbol, datetime, close, signal FROM wave WHERE i > 1)"""
+
+
+TRIX_STRATEGY_REPORT_SQL = _strategy_report_sql(_trix_signal_ctes())

@@ -15,6 +15,7 @@ from barlake.operators import indicators as ind
 from barlake.operators import strategies as st
 from barlake.operators.bars import daily_last, latest_bars
 from barlake.plans.backtests import rsi_signals_from_silver
+from barlake.plans import statements as st_sql
 from barlake.sources.tables import read_table
 
 
@@ -186,24 +187,14 @@ def stop_take_signals(spark: SparkSession, root: str, stop: float = 0.05,
 # Plain SQL statements of the same results.
 # ---------------------------------------------------------------------------
 
-_BARS_15MIN_SQL = """
-WITH bars AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY symbol, datetime
-        ORDER BY audit_time DESC, close DESC, volume DESC NULLS LAST, high DESC, low DESC,
-                 open DESC, trades DESC NULLS LAST) AS rn
-    FROM silver_bars WHERE frequency = '15min') WHERE rn = 1)
-"""
-
-SMA_INDICATOR_SQL = _BARS_15MIN_SQL + """
+SMA_INDICATOR_SQL = st_sql.BARS_15MIN + """
 SELECT symbol, datetime, close,
        CASE WHEN count(close) OVER w = 50 THEN avg(close) OVER w END AS sma
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime
                        ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
 """
 
-RSI_INDICATOR_SQL = _BARS_15MIN_SQL + """
+RSI_INDICATOR_SQL = st_sql.BARS_15MIN + """
 , c AS (
   SELECT symbol, datetime, close,
          coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY datetime), 0) AS chg,
@@ -218,7 +209,7 @@ SELECT symbol, datetime, close,
 FROM g
 """
 
-EMA_INDICATOR_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
+EMA_INDICATOR_SQL = "WITH RECURSIVE " + st_sql.BARS_15MIN.strip()[len("WITH "):] + """
 , b AS (SELECT symbol, datetime, close,
                row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
 r AS (
@@ -231,94 +222,39 @@ SELECT symbol, datetime, close, CASE WHEN i >= 14 THEN e END AS ema FROM r
 
 # Three EMA passes in one recursion: pass 2 starts at the first output of pass
 # 1 (row 14, 1-based) and pass 3 at the first output of pass 2 (row 27).
-_TRIX_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
-, b AS (SELECT symbol, datetime, close,
-               row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
-r AS (
-  SELECT symbol, datetime, close, i, close AS e1, CAST(NULL AS DOUBLE) AS e2,
-         CAST(NULL AS DOUBLE) AS e3
-  FROM b WHERE i = 1
-  UNION ALL
-  SELECT symbol, datetime, close, i, e1,
-         CASE WHEN i = 14 THEN e1 WHEN i > 14 THEN (2.0 / 15) * e1 + (1 - 2.0 / 15) * pe2 END,
-         CASE WHEN i = 27 THEN (2.0 / 15) * e1 + (1 - 2.0 / 15) * pe2
-              WHEN i > 27 THEN (2.0 / 15) * ((2.0 / 15) * e1 + (1 - 2.0 / 15) * pe2)
-                               + (1 - 2.0 / 15) * pe3 END
-  FROM (
-    SELECT b.symbol, b.datetime, b.close, b.i,
-           (2.0 / 15) * b.close + (1 - 2.0 / 15) * r.e1 AS e1, r.e2 AS pe2, r.e3 AS pe3
-    FROM r JOIN b ON b.symbol = r.symbol AND b.i = r.i + 1)),
-t AS (
-  SELECT symbol, datetime, close, i,
-         CASE WHEN i >= 40 THEN e3 END AS ema3 FROM r),
-tx AS (
-  SELECT symbol, datetime, close, i,
-         100 * (ema3 / nullif(lag(ema3) OVER (PARTITION BY symbol ORDER BY datetime), 0) - 1)
-           AS trix
-  FROM t),
-trix AS (
-  SELECT symbol, datetime, close, i, trix,
-         CASE WHEN count(trix) OVER w = 14 THEN avg(trix) OVER w END AS signal
-  FROM tx WINDOW w AS (PARTITION BY symbol ORDER BY datetime
-                       ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
-"""
-
-TRIX_INDICATOR_SQL = _TRIX_SQL + """
+TRIX_INDICATOR_SQL = st_sql.TRIX_CHAIN + """
 SELECT symbol, datetime, close, trix, signal FROM trix
 """
 
-_CROSS_SQL = _TRIX_SQL + """
-, cr AS (
-  SELECT *,
-    CASE WHEN lag(trix) OVER w < lag(signal) OVER w AND trix > signal THEN 'up'
-         WHEN lag(trix) OVER w > lag(signal) OVER w AND trix < signal THEN 'down' END AS "cross",
-    CASE WHEN close > lag(close) OVER w AND close > lead(close) OVER w THEN 'Peak'
-         WHEN close < lag(close) OVER w AND close < lead(close) OVER w THEN 'Trough' END AS point
-  FROM trix WINDOW w AS (PARTITION BY symbol ORDER BY datetime))
-"""
-
-CROSSOVERS_SQL = _CROSS_SQL + """
+CROSSOVERS_SQL = st_sql.CROSS + """
 SELECT symbol, datetime, close, trix, signal, "cross" FROM cr
 """
 
-_TRIX_WAVE_SQL = _CROSS_SQL + """
-, ev AS (
-  SELECT *, CASE WHEN "cross" = 'up' AND point = 'Trough' THEN 1
-                 WHEN "cross" = 'down' AND point = 'Peak' THEN 0 END AS event
-  FROM cr),
-wave AS (
-  SELECT symbol, datetime, close, i,
-         CAST(coalesce(last_value(event IGNORE NULLS) OVER (
-             PARTITION BY symbol ORDER BY datetime
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS INTEGER) AS signal
-  FROM ev)
-"""
-
-TRIX_WAVE_SIGNALS_SQL = _TRIX_WAVE_SQL + """
+TRIX_WAVE_SIGNALS_SQL = st_sql.TRIX_WAVE + """
 SELECT symbol, datetime, close, signal FROM wave WHERE i > 1
 """
 
-TURNING_POINTS_SQL = _BARS_15MIN_SQL + """
+TURNING_POINTS_SQL = st_sql.BARS_15MIN + """
 SELECT symbol, datetime, close,
   CASE WHEN close > lag(close) OVER w AND close > lead(close) OVER w THEN 'Peak'
        WHEN close < lag(close) OVER w AND close < lead(close) OVER w THEN 'Trough' END AS point
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)
 """
 
-RETURNS_SQL = _BARS_15MIN_SQL + """
+RETURNS_SQL = st_sql.BARS_15MIN + """
 SELECT symbol, datetime, close, close - lag(close) OVER w AS diff,
        close / nullif(lag(close) OVER w, 0) - 1 AS pct_change
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)
 """
 
-_RETS_SQL = _BARS_15MIN_SQL + """
+_RETS_SQL = st_sql.BARS_15MIN + """
 , rets AS (
   SELECT symbol, datetime, close / nullif(lag(close) OVER w, 0) - 1 AS ret
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)),
 r AS (SELECT * FROM rets WHERE ret IS NOT NULL)
 """
 
-NEXT_BAR_LABEL_SQL = _BARS_15MIN_SQL + """
+NEXT_BAR_LABEL_SQL = st_sql.BARS_15MIN + """
 SELECT symbol, datetime, close, label FROM (
   SELECT symbol, datetime, close, lead(close) OVER w AS label, lead(datetime) OVER w AS nd
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)) WHERE nd IS NOT NULL
@@ -343,7 +279,7 @@ SELECT g.symbol, g.bin, mn + (g.bin - 1) * ((mx - mn) / 50.0) AS lower,
 FROM grid g LEFT JOIN binned b USING (symbol, bin)
 """
 
-REGRESSION_METRICS_SQL = _BARS_15MIN_SQL + """
+REGRESSION_METRICS_SQL = st_sql.BARS_15MIN + """
 , p AS (
   SELECT symbol, close AS y, lag(close) OVER (PARTITION BY symbol ORDER BY datetime) AS yhat
   FROM bars),
@@ -358,7 +294,7 @@ SELECT symbol, count(*) AS n, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
 FROM e GROUP BY symbol
 """
 
-COMPARE_FORECAST_SQL = _BARS_15MIN_SQL + """
+COMPARE_FORECAST_SQL = st_sql.BARS_15MIN + """
 , dl AS (
   SELECT symbol, CAST(datetime AS DATE) AS date, arg_max(close, datetime) AS close
   FROM bars GROUP BY ALL)
@@ -368,7 +304,7 @@ FROM bars b LEFT JOIN dl ON dl.symbol = b.symbol
   AND dl.date = CAST(b.datetime AS DATE) - INTERVAL 1 DAY
 """
 
-APPLY_ROW_MODEL_SQL = _BARS_15MIN_SQL + """
+APPLY_ROW_MODEL_SQL = st_sql.BARS_15MIN + """
 SELECT symbol, datetime, 2 * close + 3 AS model_a,
        CASE WHEN open IS NOT NULL AND high IS NOT NULL
             THEN low + greatest(3 * open, high + 2) END AS model_b
@@ -390,7 +326,7 @@ SELECT symbol, datetime, prediction, signal FROM (
   FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime)) WHERE i > 1
 """
 
-STOP_TAKE_SIGNALS_SQL = "WITH RECURSIVE " + _BARS_15MIN_SQL.strip()[len("WITH "):] + """
+STOP_TAKE_SIGNALS_SQL = "WITH RECURSIVE " + st_sql.BARS_15MIN.strip()[len("WITH "):] + """
 , b AS (SELECT symbol, datetime, close AS prediction,
                row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS i FROM bars),
 r AS (
@@ -415,3 +351,11 @@ r AS (
   FROM r JOIN b ON b.symbol = r.symbol AND b.i = r.i + 1)
 SELECT symbol, datetime, prediction, CAST(signal AS INTEGER) AS signal FROM r
 """
+
+
+def _rsi_trend_sql() -> str:
+    from barlake.plans.backtests import _rsi_signal_ctes
+    return _rsi_signal_ctes() + "\nSELECT symbol, datetime, close, signal FROM sig"
+
+
+RSI_TREND_SIGNALS_SQL = _rsi_trend_sql()

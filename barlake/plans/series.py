@@ -10,6 +10,7 @@ from barlake.operators import models as model_ops
 from barlake.operators import series as ser
 from barlake.plans.indicators import bars_15min, bars_daily
 from barlake.schemas import SILVER_COLUMNS
+from barlake.plans import statements as st_sql
 from barlake.sources.tables import read_table
 
 INDICES = ["EuroStoxx50", "DAX", "IBEX35", "Nasdaq", "DowJones", "Nikkei225", "SP500"]
@@ -255,20 +256,4 @@ SELECT symbol, datetime,
 FROM bars
 """
 
-RESAMPLE_LAST_SQL = """
-WITH s AS (
-  SELECT *, to_timestamp(epoch(datetime) - epoch(datetime) % 900) AS bucket
-  FROM silver_bars WHERE frequency = '15min'),
-r AS (
-  SELECT symbol, max(datetime) AS datetime,
-    arg_max(open, (datetime, audit_time, close)) FILTER (WHERE open IS NOT NULL AND NOT isnan(open)) AS open,
-    arg_max(high, (datetime, audit_time, close)) FILTER (WHERE high IS NOT NULL AND NOT isnan(high)) AS high,
-    arg_max(low, (datetime, audit_time, close)) FILTER (WHERE low IS NOT NULL AND NOT isnan(low)) AS low,
-    arg_max(close, (datetime, audit_time, close)) FILTER (WHERE close IS NOT NULL AND NOT isnan(close)) AS close,
-    arg_max(volume, (datetime, audit_time, close)) FILTER (WHERE volume IS NOT NULL AND NOT isnan(volume)) AS volume,
-    arg_max(trades, (datetime, audit_time, close)) FILTER (WHERE trades IS NOT NULL) AS trades
-  FROM s GROUP BY symbol, bucket)
-SELECT * FROM r
-WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-  AND volume IS NOT NULL AND trades IS NOT NULL
-"""
+RESAMPLE_LAST_SQL = st_sql.RESAMPLE_LAST
