@@ -165,7 +165,7 @@ FROM curve
 """
 
 BACKTEST_SUMMARY_SQL = _SIGNALS_SQL + """
-SELECT username, model_name, model_version, symbol, frecuency, 10000.0 AS initial_balance,
+SELECT username, model_name, model_version, symbol, frecuency, CAST(10000.0 AS DOUBLE) AS initial_balance,
        arg_max(value, datetime) AS final_balance,
        100 * (arg_max(value, datetime) / 10000.0 - 1) AS total_return_pct
 FROM curve GROUP BY ALL
@@ -225,7 +225,7 @@ EVALUATE_STRATEGIES_SQL = _SIGNALS_SQL.replace(
     "AND CAST(datetime AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-09-01'") + f"""
 SELECT username, model_name, model_version, symbol, frecuency,
        arg_max(model_type, datetime) AS model_type,
-       10000.0 AS initial_balance, arg_max(value, datetime) AS final_balance,
+       CAST(10000.0 AS DOUBLE) AS initial_balance, arg_max(value, datetime) AS final_balance,
        100 * (arg_max(value, datetime) / 10000.0 - 1) AS total_return_pct,
        {_METRICS_SELECT}
 FROM curve GROUP BY ALL
@@ -275,7 +275,7 @@ v AS (SELECT *, 10000.0 * product(factor) OVER (PARTITION BY symbol ORDER BY dat
 curve AS (SELECT *, CASE WHEN i > 1 THEN factor - 1 END AS ret,
                  max(value) OVER (PARTITION BY symbol ORDER BY datetime
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM v)
-SELECT symbol, 10000.0 AS initial_balance, arg_max(value, datetime) AS final_balance,
+SELECT symbol, CAST(10000.0 AS DOUBLE) AS initial_balance, arg_max(value, datetime) AS final_balance,
        100 * (arg_max(value, datetime) / 10000.0 - 1) AS total_return_pct,
 """ + _METRICS_SELECT + """
 FROM curve GROUP BY symbol

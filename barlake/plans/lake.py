@@ -334,9 +334,8 @@ WITH t AS (
          max_by(volume, (time, price, volume)) AS volume
   FROM trade_ticks WHERE price IS NOT NULL AND NOT isnan(price)
   GROUP BY symbol, trade_id),
-b AS (SELECT *, to_timestamp(epoch(time) - (epoch(time) % 900)) AS bucket_raw,
-             make_timestamp(CAST(floor(epoch_us(time) / 900000000) AS BIGINT) * 900000000)
-               AS datetime
+b AS (SELECT *, CAST(make_timestamp(CAST(floor(epoch_us(time) / 900000000) AS BIGINT) * 900000000)
+                  AS TIMESTAMPTZ) AS datetime
       FROM t)
 SELECT symbol, datetime, arg_min(price, (time, trade_id)) AS open, max(price) AS high,
        min(price) AS low, arg_max(price, (time, trade_id)) AS close, sum(volume) AS volume,
@@ -468,8 +467,8 @@ marks AS (SELECT symbol, max(end_datetime) AS e FROM coverage_marks
 SELECT b.symbol, 'USD' AS base_currency,
        CASE WHEN origin = 'scraping' THEN 'indices' ELSE 'cryptos' END AS type,
        b.datetime, CAST(b.datetime AS DATE) AS date, strftime(b.datetime, '%H:%M:%S') AS time,
-       '15min' AS frequency, year(b.datetime) AS year, month(b.datetime) AS month,
-       day(b.datetime) AS day,
+       '15min' AS frequency, CAST(year(b.datetime) AS INTEGER) AS year,
+       CAST(month(b.datetime) AS INTEGER) AS month, CAST(day(b.datetime) AS INTEGER) AS day,
        CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
        CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
        CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
@@ -510,7 +509,7 @@ q AS (
 SELECT symbol, datetime, CAST(s AS VARCHAR) AS timestamp, open, high, low, close, volume,
        CASE WHEN tr = floor(tr) THEN CAST(tr AS INTEGER) END AS trades, origin,
        (SELECT CAST(max(datetime) AS DATE) FROM q WHERE rn = 1) AS load_date,
-       year(datetime) AS year
+       CAST(year(datetime) AS INTEGER) AS year
 FROM q WHERE rn = 1
 """
 
@@ -535,8 +534,8 @@ one AS (
 marks AS (SELECT symbol, frequency, max(end_datetime) AS e FROM coverage_marks
           WHERE stage = 'silver' GROUP BY symbol, frequency)
 SELECT o.symbol, o.base_currency, o.type, o.datetime, CAST(o.datetime AS DATE) AS date,
-       strftime(o.datetime, '%H:%M:%S') AS time, o.frequency, year(o.datetime) AS year,
-       month(o.datetime) AS month, day(o.datetime) AS day,
+       strftime(o.datetime, '%H:%M:%S') AS time, o.frequency, CAST(year(o.datetime) AS INTEGER) AS year,
+       CAST(month(o.datetime) AS INTEGER) AS month, CAST(day(o.datetime) AS INTEGER) AS day,
        CASE WHEN isnan(o.open) THEN NULL ELSE o.open END AS open,
        CASE WHEN isnan(o.high) THEN NULL ELSE o.high END AS high,
        CASE WHEN isnan(o.low) THEN NULL ELSE o.low END AS low,
@@ -621,7 +620,7 @@ def _candle_ctes(p: str = "") -> str:
 INGEST_TRADE_PAYLOADS_SQL = "WITH" + _trade_bar_ctes() + _MARKS_SQL + """
 SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
        b.open, b.high, b.low, b.close, b.volume, b.trades, 'ApiTrades' AS origin,
-       (SELECT d FROM load) AS load_date, year(b.datetime) AS year
+       (SELECT d FROM load) AS load_date, CAST(year(b.datetime) AS INTEGER) AS year
 FROM bars b LEFT JOIN marks m ON m.symbol = b.symbol AND m.frequency = '15min'
 WHERE m.e IS NULL OR b.datetime > m.e
 """
@@ -629,7 +628,7 @@ WHERE m.e IS NULL OR b.datetime > m.e
 INGEST_CANDLE_PAYLOADS_SQL = "WITH" + _candle_ctes() + _MARKS_SQL + """
 SELECT o.symbol, to_timestamp(o.s) AS datetime, CAST(o.s AS VARCHAR) AS timestamp, o.open,
        o.high, o.low, o.close, o.volume, o.trades, 'ApiOHLC' AS origin,
-       (SELECT d FROM load) AS load_date, year(to_timestamp(o.s)) AS year
+       (SELECT d FROM load) AS load_date, CAST(year(to_timestamp(o.s)) AS INTEGER) AS year
 FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = '15min'
 WHERE m.e IS NULL OR to_timestamp(o.s) > m.e
 """
@@ -656,7 +655,7 @@ one AS (
 {_MARKS_SQL}
 SELECT o.symbol, to_timestamp(o.s) AS datetime, CAST(o.s AS VARCHAR) AS timestamp, o.open,
        o.high, o.low, o.close, o.volume, CAST(NULL AS INTEGER) AS trades, 'scraping' AS origin,
-       (SELECT d FROM load) AS load_date, year(to_timestamp(o.s)) AS year
+       (SELECT d FROM load) AS load_date, CAST(year(to_timestamp(o.s)) AS INTEGER) AS year
 FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = '15min'
 WHERE m.e IS NULL OR to_timestamp(o.s) > m.e
 """
@@ -709,9 +708,9 @@ one AS (
 SELECT o.symbol, o.frequency, o.datetime, left(o.datetime, 10) AS date, o.open, o.high, o.low,
        o.close, o.volume, 'USD' AS base_currency, 'records' AS source,
        CASE WHEN starts_with(o.symbol, 'USD') THEN 'forex' ELSE 'commodities' END AS type,
-       year(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS year,
-       month(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS month,
-       day(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS day,
+       CAST(year(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS INTEGER) AS year,
+       CAST(month(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS INTEGER) AS month,
+       CAST(day(TRY_STRPTIME(left(o.datetime, 10), '%Y-%m-%d')) AS INTEGER) AS day,
        (SELECT d FROM load) AS load_date
 FROM one o LEFT JOIN marks m ON m.symbol = o.symbol AND m.frequency = o.frequency
 WHERE m.e IS NULL OR coalesce(TRY_STRPTIME(trim(o.datetime), '%Y-%m-%d %H:%M:%S'),
@@ -736,7 +735,7 @@ bars AS (
 SELECT b.symbol, b.datetime, CAST(CAST(epoch(b.datetime) AS BIGINT) AS VARCHAR) AS timestamp,
        b.open, b.high, b.low, b.close, b.volume, CAST(b.trades AS INTEGER) AS trades,
        CASE WHEN b.feed = 'ohlc' THEN 'ApiOHLC' ELSE 'ApiTrades' END AS origin,
-       (SELECT d FROM today) AS load_date, year(b.datetime) AS year
+       (SELECT d FROM today) AS load_date, CAST(year(b.datetime) AS INTEGER) AS year
 FROM bars b JOIN plan p ON p.symbol = b.symbol AND p.feed = b.feed
 WHERE b.datetime > p.mark
   AND b.datetime < CAST((SELECT d FROM today) + INTERVAL 1 DAY AS TIMESTAMPTZ)
