@@ -174,3 +174,42 @@ def test_promote_stream_equals_batch_over_all_loads(spark):
                                           audit_date=str(newest))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_epoch_promotion_job_is_idempotent(spark, scratch_dir):
+    root = data_root("sf0.01")
+    bronze = spark.read.parquet(f"{root}/bronze_bars.parquet").filter(F.col("origin") != "scraping")
+    sinks.write_bronze(bronze, scratch_dir, "cryptos")
+    assert lake_jobs.promote_epoch_job(spark, scratch_dir, "cryptos", "2024-02-01") is True
+    path = sinks.lake_path(scratch_dir, "silver", "cryptos")
+    n = spark.read.parquet(path).count()
+    assert n > 0
+    assert lake_jobs.promote_epoch_job(spark, scratch_dir, "cryptos", "2024-02-02") is False
+    assert spark.read.parquet(path).count() == n
+
+
+def test_catalog_and_evaluation_writes(spark, scratch_dir):
+    from barlake.plans import backtests, catalog
+    root = data_root("sf0.01")
+    lake_jobs.refresh_coverage_job(spark, root, scratch_dir)
+    gold = spark.read.parquet(os.path.join(scratch_dir, "gold_t_coverage"))
+    assert set(r.stage for r in gold.select("stage").distinct().collect()) == {"bronze", "silver"}
+    out = os.path.join(scratch_dir, "evaluation")
+    metrics = backtests.export_evaluation(spark, root, out)
+    assert metrics.count() == backtests.evaluate_strategies(spark, root).count()
+    signals = spark.read.option("header", True).csv(os.path.join(out, "signals"))
+    assert {"datetime", "close", "signal", "symbol"} <= set(signals.columns)
+    rated = os.path.join(scratch_dir, "ratings")
+    catalog.write_extended_ratings(spark, root, rated)
+    written = spark.read.json(rated)
+    counts = {r.metadata_path: r.n_ratings for r in catalog.average_ratings(spark, root).collect()}
+    for r in written.select("metadata_path", F.size("ratings").alias("n")).collect():
+        assert counts[r.metadata_path] == r.n
+
+
+def test_bronze_job_appends_new_candles(spark, scratch_dir):
+    root = data_root("sf0.01")
+    bars = lake_jobs.ingest_candle_payloads(spark, root)
+    assert lake_jobs.bronze_job(spark, bars, scratch_dir, "cryptos") is True
+    stored = spark.read.parquet(sinks.lake_path(scratch_dir, "bronze", "cryptos"))
+    assert stored.count() == bars.count() and "load_date" in stored.columns
