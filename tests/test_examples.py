@@ -70,7 +70,7 @@ def test_ema_is_independent_of_chunking(spark):
     df = series_df(spark, values)
     one = ordered(ind.ema(df, "close", 14, chunk_rows=10 ** 6), "ema")
     many = ordered(ind.ema(df, "close", 14, chunk_rows=1), "ema")
-    # plain recursion as the reference
+    # the plain sequential recursion
     a, e, want = 2 / 15, values[0], []
     for i, v in enumerate(values):
         e = a * v + (1 - a) * e if i else v
