@@ -181,3 +181,35 @@ def test_backward_selection_drops_the_noise_predictor(spark):
                                        ["x1", "x2", "noise"])
     sizes = {r["size"]: r["predictors"] for r in rows}
     assert sizes[2] == ["x1", "x2"] and sizes[1] == ["x1"]
+
+
+def test_qq_table_matches_brute_force(spark):
+    from statistics import NormalDist
+    from barlake.plans import indicators
+    from conftest import data_root
+    root = data_root("sf0.01")
+    got = {(r.symbol, r.rank): (r.value, r.theoretical)
+           for r in indicators.qq_table(spark, root).collect()}
+    rets = indicators.bar_returns(spark, root).select("symbol", "ret").toPandas()
+    for sym, grp in rets.groupby("symbol"):
+        values = np.sort(grp["ret"].to_numpy())
+        n = len(values)
+        for i, v in enumerate(values, start=1):
+            value, theo = got[(sym, i)]
+            assert value == v
+            assert abs(theo - NormalDist().inv_cdf(i / (n + 1))) < 1e-12
+
+
+def test_pacf_matches_yule_walker_solve(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(12)
+    x = np.cumsum(rng.normal(size=400)) * 0.1 + rng.normal(size=400)
+    df = frame(spark, {"close": x}).withColumn("symbol", F.lit("A"))
+    acf_rows = stats.acf(df, "close", 8)
+    p = {r.lag: r.pacf for r in stats.pacf(acf_rows, 8).collect()}
+    m = x - x.mean()
+    r = np.array([(m[k:] * m[:len(m) - k]).sum() for k in range(9)]) / (m * m).sum()
+    for k in range(1, 9):
+        toeplitz = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
+        phi = np.linalg.solve(toeplitz, r[1:k + 1])
+        assert abs(p[k] - phi[-1]) < 1e-9
