@@ -213,3 +213,23 @@ def test_pacf_matches_yule_walker_solve(spark):
         toeplitz = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
         phi = np.linalg.solve(toeplitz, r[1:k + 1])
         assert abs(p[k] - phi[-1]) < 1e-9
+
+
+def test_distributed_adf_matches_the_sequential_fit(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(21)
+    series = {"W": np.cumsum(rng.normal(size=300)) + 50, "S": rng.normal(size=180) + 10,
+              "T": np.cumsum(rng.normal(size=12)) + 5}
+    frames = [frame(spark, {"close": v}).withColumn("symbol", F.lit(k)) for k, v in series.items()]
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f)
+    got = {r.symbol: r for r in stats.adf_test(df).collect()}
+    for k, v in series.items():
+        want = stats.adf_series(v)
+        if want["statistic"] is None:
+            assert got[k].statistic is None
+            continue
+        assert got[k].lags == want["lags"] and got[k].nobs == want["nobs"]
+        assert abs(got[k].statistic - want["statistic"]) < 1e-6 * abs(want["statistic"])
+        assert abs(got[k].p_value - want["p_value"]) < 1e-6
