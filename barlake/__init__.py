@@ -6,6 +6,18 @@ and models.  Every operator is a function from DataFrame to DataFrame that
 handles many symbols or strategies in one Spark plan.
 """
 
+import sys
+
 from barlake.session import get_session, checkpoint_dir
 
+# Functions of this package that run inside Python workers (grouped pandas
+# functions, pandas UDFs) are shipped by value, so executors do not need the
+# package installed or on their path.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 __all__ = ["get_session", "checkpoint_dir"]
