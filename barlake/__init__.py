@@ -8,7 +8,7 @@ handles many symbols or strategies in one Spark plan.
 
 import sys
 
-from barlake.session import get_session, checkpoint_dir
+from barlake.session import checkpoint_dir, get_session, stored
 
 # Functions of this package that run inside Python workers (grouped pandas
 # functions, pandas UDFs) are shipped by value, so executors do not need the
@@ -20,4 +20,4 @@ try:
 except (ImportError, AttributeError, ValueError):
     pass
 
-__all__ = ["get_session", "checkpoint_dir"]
+__all__ = ["checkpoint_dir", "get_session", "stored"]

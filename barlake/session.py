@@ -7,7 +7,10 @@ re-planned at run time on large inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(
@@ -38,19 +41,31 @@ def get_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """The shared checkpoint folder named by the cluster.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder of the session for intermediate tables and stream state.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``.  Only a
+    session that runs in a single local process may go without that setting;
+    it gets a folder of its own.  Elsewhere a missing setting is an error,
+    because a machine-local folder would lose rows on other executors.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not context.master.startswith("local") or "cluster" in context.master:
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="barlake-shared-")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
-    Reads ``spark.checkpoint.dir`` from the session.  ``fallback`` is only
-    applied when the setting is absent (as in local tests); it should point at
-    storage every executor can reach.
+    This cuts the lineage: a lost executor costs only the tasks that read the
+    table, and a table that feeds several branches is computed once.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    if target:
-        spark.sparkContext.setCheckpointDir(target)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
