@@ -20,14 +20,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.texts import map_slices, texts_of
-from barlake.llm.tokens import (
-    ASCII_SPACE, PIECE, PIECES_KEPT, load_tokenizer, per_worker, read_tokenizer)
+from barlake.llm.tokens import Pieces, byte_symbols, per_worker, read_tokenizer
 
 SHIFT = 21  # token ids are below 2 ** SHIFT
 
@@ -45,7 +44,10 @@ class TokenAutomaton:
         for at, merge in enumerate(merges, 1):
             u, v = merge if isinstance(merge, (list, tuple)) else merge.split(" ")
             self._add_gadget(at, vocab[u], vocab[v], vocab[u + v], u + v)
-        self.longest = max(map(len, self.vocab), default=1)
+        #: The length of the longest token with the same first three symbols.
+        self.reach: dict[str, int] = {}
+        for label in self.vocab:
+            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 3))
 
     def _add_gadget(self, at: int, u: int, v: int, w: int, label: str) -> None:
         if self.made[w]:
@@ -76,46 +78,53 @@ class TokenAutomaton:
         return found
 
     def encode(self, word: str) -> list[int]:
-        """The ids of one pre-split word."""
-        vocab, longest, has_arc = self.vocab, self.longest, self.has_arc
-        size = len(word)
-        last = [-1] * (size + 1)    # the token that ends the path to each place
-        start = [0] * (size + 1)
-        for end in range(1, size + 1):
-            tail = self.word_end if end == size else ""
-            for begin in range(end - 1, max(0, end - longest) - 1, -1):
-                token = vocab.get(word[begin:end] + tail)
-                if token is not None and (not begin or has_arc(last[begin], token)):
-                    last[end], start[end] = token, begin
-                    break
+        """The ids of one pre-split word.
+
+        The longest arc is tried first.  There is one path to each place of a
+        word, so a place that leads nowhere is never tried again.
+        """
+        vocab, reach, size = self.vocab, self.reach, len(word)
+        path, begins, dead = [], [], set()
+        begin, end = 0, min(size, reach.get(word[:3], 3))
+        while begin < size:
+            while end > begin:
+                if end not in dead:
+                    token = vocab.get(word[begin:end] if end < size else
+                                      word[begin:] + self.word_end)
+                    if token is not None and (not path or self.has_arc(path[-1], token)):
+                        break
+                end -= 1
+            if end > begin:
+                path.append(token)
+                begins.append(begin)
+                begin, end = end, min(size, end + reach.get(word[end:end + 3], 3))
+            elif path:
+                dead.add(begin)
+                path.pop()
+                begin, end = begins.pop(), begin - 1
             else:
-                raise ValueError(f"a symbol of {word[:end]!r} isn't in the vocabulary")
-        ids = []
-        while size:
-            ids.append(last[size])
-            size = start[size]
-        return ids[::-1]
+                raise ValueError(f"a symbol of {word!r} isn't in the vocabulary")
+        return path
 
 
-class TextEncoder(dict):
-    """Ids of whole texts; remembers those of every piece between white space.
+class TextEncoder(Pieces):
+    """Ids of whole texts, by the automaton.
 
-    The tokenizer file's own rules normalize and split a piece into words; the
-    automaton encodes the words.
+    The tokenizer file's own rules normalize and split a text into words.
     """
 
     def __init__(self, content: str):
-        super().__init__()
-        self.tokenizer = load_tokenizer(content)
+        super().__init__(content)
         spec = json.loads(content)
         model = spec["model"]
         self.automaton = TokenAutomaton(model["vocab"], model["merges"],
                                         model.get("end_of_word_suffix") or "")
+        self.word_ids = self.automaton.encode
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def ids(self, text: str) -> list[int]:
+    def text_ids(self, text: str) -> list[int]:
         ids: list[int] = []
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         for part in self.special_pattern.split(text):
@@ -127,20 +136,6 @@ class TextEncoder(dict):
                     ids += self.automaton.encode(word)
         return ids
 
-    def __missing__(self, piece: str) -> list[int] | None:
-        open_end = piece[-1].isspace() and piece[-1] not in ASCII_SPACE
-        self[piece] = None if open_end else self.ids(piece)
-        return self[piece]
-
-    def encode(self, text: str) -> list[int]:
-        if len(self) > PIECES_KEPT:
-            self.clear()
-            self.automaton.known.clear()
-        try:
-            return list(chain.from_iterable(map(self.__getitem__, PIECE.findall(text))))
-        except TypeError:  # a piece with an open end
-            return self.ids(text)
-
 
 class TextDecoder:
     """Texts of id sequences: the labels of their arcs, put together as the file says."""
@@ -164,17 +159,6 @@ class TextDecoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def byte_symbols() -> dict[str, int]:
-    """The byte behind each printable symbol of a byte-level vocabulary.
-
-    Printable Latin-1 bytes stand for themselves; the others take the
-    characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
-
-
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row (doc_id, token_ids) per row of ``docs``.
@@ -184,9 +168,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     content = read_tokenizer(docs, tokenizer_path)
 
     def make():
+        import numpy as np
+
         encoder = per_worker(content, TextEncoder)
-        return lambda batch: {"doc_id": batch["doc_id"],
-                              "token_ids": [encoder.encode(t) for t in batch["text"].to_pylist()]}
+
+        def apply(batch):
+            found = [encoder.encode(t) for t in batch["text"].to_pylist()]
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype="<i4"))
+            return {"doc_id": batch["doc_id"], "token_ids": ids}
+
+        return apply
 
     return map_slices(texts_of(docs, id_col, text_col), make, "doc_id long, token_ids array<int>")
 
@@ -201,8 +193,8 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def make():
         decoder = per_worker(content, TextDecoder)
         return lambda batch: {"doc_id": batch["doc_id"], "token_ids": batch["token_ids"],
-                              "decoded": [decoder.decode(ids)
-                                          for ids in batch["token_ids"].to_pylist()]}
+                              "decoded": [decoder.decode(ids.values.to_numpy().tolist())
+                                          for ids in batch["token_ids"]]}
 
     rows = encoded.select("doc_id", F.coalesce("token_ids", F.array().cast("array<int>"))
                           .alias("token_ids"))

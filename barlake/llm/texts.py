@@ -47,6 +47,7 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict
             for at in range(0, batch.num_rows, rows):
                 columns = apply(batch.slice(at, rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow)
+                    [x.cast(f.type) if isinstance(x := columns[f.name], pa.Array)
+                     else pa.array(x, type=f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.texts import map_slices, texts_of
-from barlake.llm.tokens import Pieces, load_tokenizer, per_worker, read_tokenizer
+from barlake.llm.tokens import Pieces, per_worker, read_tokenizer
 from barlake.session import checkpoint_dir, stored
 
 #: Longest code in bits; up to 2 ** LIMIT different ids can be coded.
@@ -124,7 +124,7 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
         from pyspark import TaskContext
 
         part, block = TaskContext.get().partitionId(), 0
-        pieces = per_worker(content, lambda file: Pieces(load_tokenizer(file)))
+        pieces = per_worker(content, Pieces)
         ids, found, size = [], [], 0
 
         def rows():

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 from pyspark.sql import DataFrame
 
@@ -21,35 +22,77 @@ PIECE = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 PIECES_KEPT = 500_000
 
 
+#: A word of plain letters, perhaps after white space and before marks other than an apostrophe.
+SIMPLE = re.compile("([\t-\r ]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+
+
+def byte_symbols() -> dict[str, int]:
+    """The byte behind each printable symbol of a byte-level vocabulary.
+
+    Printable Latin-1 bytes stand for themselves; the others take the
+    characters from U+0100 on, in order.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
+
+
 class Pieces(dict):
     """The ids of each piece of text met so far, as little-endian unsigned 32-bit integers.
 
     The value is None for a piece that ends in white space beyond ASCII: a
     tokenizer may join it with the white space that follows.
+
+    A piece made of a plain word and marks is put together from the two, so a
+    word is encoded once whatever stands around it.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, content: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer = load_tokenizer(content)
+        self.model = self.tokenizer.model
+        #: With a normalizer, words are in lower case and without the space before them.
+        self.plain = self.tokenizer.normalizer is not None
+        self.words: dict[str, bytes] = {}
+        symbol = {b: s for s, b in byte_symbols().items()}
+        self.symbols = {c: "".join(symbol[b] for b in chr(c).encode()) for c in range(256)}
 
-    def ids(self, text: str) -> bytes:
-        import numpy as np
+    def word_ids(self, symbols: str) -> list[int]:
+        """The ids of one word, given as the symbols of its bytes."""
+        return [t.id for t in self.model.tokenize(symbols)]
 
-        found = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.asarray(found, dtype="<u4").tobytes()
+    def text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, piece: str) -> bytes | None:
-        open_end = piece[-1].isspace() and piece[-1] not in ASCII_SPACE
-        self[piece] = None if open_end else self.ids(piece)
-        return self[piece]
+        simple = SIMPLE.fullmatch(piece)
+        if simple and (self.plain or simple[1] in ("", " ")):
+            space, word, marks = simple.groups()
+            word = word.lower() if self.plain else space + word
+            ids = self.words.get(word)
+            if ids is None:
+                ids = self.words[word] = packed(self.word_ids(word.translate(self.symbols)))
+            if marks:
+                ids += self[marks]
+        elif piece[-1].isspace() and piece[-1] not in ASCII_SPACE:
+            ids = None
+        else:
+            ids = packed(self.text_ids(piece))
+        self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > PIECES_KEPT:
             self.clear()
+            self.words.clear()
         try:
             return b"".join(map(self.__getitem__, PIECE.findall(text)))
         except TypeError:  # a piece with an open end
-            return self.ids(text)
+            return packed(self.text_ids(text))
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def load_tokenizer(content: str):
@@ -96,7 +139,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "
     end = end_id.to_bytes(4, "little")
 
     def make():
-        pieces = per_worker(content, lambda file: Pieces(load_tokenizer(file)))
+        pieces = per_worker(content, Pieces)
 
         def apply(batch):
             return {"doc_id": batch["doc_id"],
