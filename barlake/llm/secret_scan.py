@@ -111,9 +111,10 @@ def findings(versions: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
     paths = versions.select(F.col(id_col).alias("doc_id"), F.sha2(text, 256).alias("blob"))
     known = versions.sparkSession.read.parquet(ledger).select("blob", "found")
     current = [r.name for r in rules]
-    return paths.join(known, "blob", "left").groupBy("doc_id", "blob").agg(F.filter(
-        F.array_distinct(F.flatten(F.collect_list("found"))), lambda x: x["rule"].isin(current))
-        .alias("found"))
+    # Dealt anew by document, so that the join may split a content that many documents share.
+    return paths.join(known, "blob", "left").repartition("doc_id").groupBy("doc_id", "blob").agg(
+        F.filter(F.array_distinct(F.flatten(F.collect_list("found"))),
+                 lambda x: x["rule"].isin(current)).alias("found"))
 
 
 def scan(versions: DataFrame, ledger: str | None = None, **options) -> DataFrame:
