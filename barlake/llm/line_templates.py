@@ -45,9 +45,10 @@ def pattern_hash(tokens: list[str]) -> int:
 
 
 def _lines(texts: DataFrame, with_tokens: bool) -> DataFrame:
-    """The different long enough lines of every document: leaf, pattern and the text's sketch.
+    """The different long enough lines of every document: leaf, pattern and sketch.
 
-    The sketch is the least hash of a document's lines; copies mostly share it.
+    The sketch is the hash of the longest other line of the document.  Copies
+    mostly share it, and texts with only boilerplate in common don't.
     """
 
     def make():
@@ -58,11 +59,12 @@ def _lines(texts: DataFrame, with_tokens: bool) -> DataFrame:
                 for line in text.split("\n"):
                     tokens = masked_tokens(line)
                     lines[pattern_hash(tokens)] = tokens
-                sketch = min(lines)
+                first, *rest = sorted(lines, key=lambda x: (-len(lines[x]), x))[:2]
+                second = rest[0] if rest else 0
                 for pattern, tokens in lines.items():
                     if len(tokens) >= LEAST_TOKENS:
                         found["doc_id"].append(doc_id)
-                        found["sketch"].append(sketch)
+                        found["sketch"].append(second if pattern == first else first)
                         found["leaf"].append(pattern_hash([str(len(tokens)), *tokens[:DEPTH]]))
                         found["pattern"].append(pattern)
                         found["tokens"].append(tokens if with_tokens else None)
