@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import series_window
 from barlake.operators import backtest as bt
 from barlake.operators.bars import latest_bars, resample_last
-from barlake.operators.strategies import rsi_trend_signals, time_slice, trix_wave_signals
+from barlake.operators.strategies import (
+    apply_strategy, rsi_trend_signals, time_slice, trix_wave_signals)
 from barlake.sources.tables import read_table
 
 K = bt.STRATEGY_KEYS
@@ -92,6 +94,57 @@ def export_evaluation(spark: SparkSession, root: str, out: str, start: str = "20
     return spark.read.parquet(f"{out.rstrip('/')}/metrics")
 
 
+def rsi_strategy(bars: DataFrame, model=None) -> DataFrame:
+    """RSI trend signals of silver bars, with the strategy's own defaults."""
+    return rsi_trend_signals(resample_last(bars, 900))
+
+
+def trix_strategy(bars: DataFrame, model=None) -> DataFrame:
+    """TRIX wave signals of silver bars, with the strategy's own defaults."""
+    return trix_wave_signals(latest_bars(bars, "15min"))
+
+
+#: The platform's own strategies: what to run on the bars, and the saved model it needs.
+PLATFORM_STRATEGIES = {"RSI": (rsi_strategy, None), "TRIX": (trix_strategy, None)}
+PLATFORM_SYMBOLS = ("XBTUSD", "ETHUSD", "LINKUSD", "XDGUSD")
+RUN_KEYS = ["username", "model_type", "model_name", "model_version", "symbol", "frecuency",
+            "base_currency"]
+
+
+def run_strategies(spark: SparkSession, root: str, start: str = "2024-01-01",
+                   end: str = "2024-09-01", username: str = "platform",
+                   strategies: dict | None = None, symbols=PLATFORM_SYMBOLS) -> DataFrame:
+    """Run strategies over the silver bars of ``[start, end)`` and track their value.
+
+    ``strategies`` maps a name to a function of (bars, model) and its model.
+    Every signal row carries the tags of its strategy.
+    """
+    bars = read_table(spark, root, "silver_bars").where(
+        (F.col("frequency") == "15min") & F.col("symbol").isin(*symbols))
+    tags = {"username": username, "model_type": "SCRIPTING", "model_version": "1",
+            "frecuency": "15min", "base_currency": "USD"}
+    curve = None
+    for name, (strategy, model) in (strategies or PLATFORM_STRATEGIES).items():
+        signals = apply_strategy(bars, strategy, model, start, end).select(
+            "symbol", "datetime", "close", "signal")
+        own = bt.equity_curve(signals, ["symbol"]).withColumns(
+            {k: F.lit(v) for k, v in (tags | {"model_name": name}).items()})
+        curve = own if curve is None else curve.unionByName(own)
+    return curve.select(*RUN_KEYS, "datetime", "close", "signal", "value")
+
+
+def export_strategy_run(spark: SparkSession, root: str, out: str, **options) -> DataFrame:
+    """Run strategies; write their tagged signals as CSV with a header and their risk
+    metrics as Parquet to new folders under ``out``; returns the metrics."""
+    run = run_strategies(spark, root, **options)
+    (run.drop("value").withColumn("strategy", F.col("model_name")).write.partitionBy("strategy")
+     .option("header", True).csv(f"{out.rstrip('/')}/signals"))
+    w = series_window(RUN_KEYS)
+    returns = run.withColumn("ret", F.try_divide("value", F.lag("value").over(w)) - 1)
+    bt.risk_metrics(returns, RUN_KEYS).write.parquet(f"{out.rstrip('/')}/metrics")
+    return spark.read.parquet(f"{out.rstrip('/')}/metrics")
+
+
 REPORT_COLUMNS = ["symbol", "initial_balance", "final_balance", "total_return_pct", "sharpe",
                   "sortino", "win_ratio_pct", "max_drawdown_pct", "cumulative_return_pct"]
 

@@ -20,6 +20,7 @@ from barlake.functions.columns import parse_text_datetime
 from barlake.operators import lake
 from barlake.operators.bars import trades_to_bars as build_bars
 from barlake.schemas import SILVER_COLUMNS
+from barlake.session import path_exists
 from barlake.sources import payloads as pl
 from barlake.sources import sinks
 from barlake.sources.tables import read_table
@@ -233,19 +234,17 @@ def promote_epoch_job(spark: SparkSession, lake_dir: str, asset_class: str, audi
 
 
 def _lake_or_empty(spark, lake_dir, stage, asset_class, schema) -> DataFrame:
-    import os
     from barlake.sources.tables import read_lake_table
     path = sinks.lake_path(lake_dir, stage, asset_class)
-    if path.startswith("/") and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_lake_table(spark, lake_dir, stage, asset_class, schema)
 
 
 def _lake_coverage(spark, lake_dir) -> DataFrame:
-    import os
     from barlake.schemas import COVERAGE
     path = f"{lake_dir.rstrip('/')}/gold_t_coverage"
-    if path.startswith("/") and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], COVERAGE)
     return spark.read.schema(COVERAGE).parquet(path)
 
@@ -300,6 +299,43 @@ def read_bars(spark: SparkSession, root: str) -> DataFrame:
                           read_table(spark, root, "silver_bars"))
 
 
+def read_symbol(spark: SparkSession, root: str, table: str = "silver_t_cryptos",
+                symbol: str = "XBTUSD", from_year: int = 2024, to_year: int = 2024) -> DataFrame:
+    """Silver bars of one symbol, or ``ALL_SYMBOLS``, of one table over a range of years.
+
+    The call is checked against the coverage catalog first and raises a
+    ValueError that names the reason.  Table, symbol and years are then plain
+    filters on the scan.
+    """
+    bars = read_table(spark, root, "silver_bars").where(
+        F.col("type") == table.removeprefix("silver_t_"))
+    return _one_symbol(bars, read_table(spark, root, "coverage_marks"), table, symbol, from_year,
+                       to_year)
+
+
+def read_lake_symbol(spark: SparkSession, lake_dir: str, table: str, symbol: str = "ALL_SYMBOLS",
+                     from_year: int = 0, to_year: int = 9999) -> DataFrame:
+    """``read_symbol`` on a lake folder, where only the symbol's and years' folders are read."""
+    from barlake.schemas import SILVER
+    from barlake.sources.tables import read_lake_table
+    bars = read_lake_table(spark, lake_dir, "silver", table.removeprefix("silver_t_"), SILVER)
+    return _one_symbol(bars, _lake_coverage(spark, lake_dir), table, symbol, from_year, to_year)
+
+
+def _one_symbol(bars: DataFrame, marks: DataFrame, table: str, symbol: str, from_year: int,
+                to_year: int) -> DataFrame:
+    """Bars of a valid reader call; an error for any other."""
+    call = bars.sparkSession.createDataFrame(
+        [(0, table, symbol, from_year, to_year)],
+        "request_id long, table_name string, symbol string, from_year int, to_year int")
+    status, first, last = lake.resolve_requests(call, marks).agg(
+        F.min("status"), F.min("from_year"), F.max("to_year")).first()
+    if status != "ok":
+        raise ValueError(f"{status}: {table}, {symbol}, {from_year} to {to_year}")
+    found = bars.where(F.col("year").between(first, last))
+    return found if symbol == "ALL_SYMBOLS" else found.where(F.col("symbol") == symbol)
+
+
 def list_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Every coverage row, ordered by stage, type, symbol and frequency."""
     return (read_table(spark, root, "coverage_marks")
@@ -323,6 +359,17 @@ def bronze_job(spark: SparkSession, df: DataFrame, lake_dir: str, asset_class: s
     return sinks.write_bronze(df, lake_dir, asset_class)
 
 
+def ingest_rates_job(spark: SparkSession, root: str, lake_dir: str, load_date=None) -> bool:
+    """Append the decoded exchange rates to their bronze table, by load date.
+
+    Rates have no bars, so they have a table of their own beside the forex
+    quotes.  The default load date is the day of the latest fetched payload.
+    """
+    day = _fetch_day(read_table(spark, root, "landed_payloads"), "load_date")
+    rates = _param(ingest_rate_payloads(spark, root), load_date, day, "load_date", "date")
+    return sinks.write_bronze(rates, lake_dir, "forex_rates")
+
+
 # ---------------------------------------------------------------------------
 # Plain SQL statements of the same results.
 # ---------------------------------------------------------------------------

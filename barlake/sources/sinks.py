@@ -25,7 +25,8 @@ def write_bronze(df: DataFrame, lake: str, asset_class: str) -> bool:
     """
     if df.isEmpty():
         return False
-    (df.repartition("load_date").write.mode("append").partitionBy("load_date")
+    # A load has one date; large ones are spread over many tasks and files.
+    (df.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date")
      .parquet(lake_path(lake, "bronze", asset_class)))
     return True
 

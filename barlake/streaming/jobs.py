@@ -31,20 +31,16 @@ from barlake.operators.bars import pick_one
 from barlake.operators import lake
 from barlake.operators.strategies import stop_take_path
 from barlake.schemas import BRONZE_TEXT, SILVER, SILVER_COLUMNS, TRADE_TICKS
-from barlake.session import checkpoint_dir
+from barlake.session import checkpoint_dir, path_exists
+from barlake.sources.tables import read_table, table_path
 
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder for a stream's checkpoint and output under the shared checkpoint dir.
 
-    ``spark.checkpoint.dir`` names shared storage on a cluster.  When it is not
-    set, the session's warehouse folder (also shared storage on a cluster) is
-    used instead.
+    A cluster must name that folder in ``spark.checkpoint.dir``.
     """
     base = checkpoint_dir(spark)
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = f"{warehouse.rstrip('/')}/_barlake_state"
     # The state belongs to one source folder; a local source also contributes
     # its files' modification times, so replaced input starts a fresh stream.
     ident = source
@@ -55,12 +51,18 @@ def state_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{base.rstrip('/')}/barlake-streams/{job}/{tag}"
 
 
-def _table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """New files of one table under ``root`` as a stream (one file per trigger)."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(root))
+def _table_stream(spark: SparkSession, root: str, name: str, schema,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """New files of one table as a stream, be it a single file or a folder of part files.
+
+    All files at hand form one micro-batch, unless ``files_per_batch`` limits
+    it; then files must land in time order.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a single file only from a pattern; this one matches the table alone.
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")
 
 
 def _versioned_sink(out: str):
@@ -77,10 +79,9 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _latest_versions(spark: SparkSession, out: str, key, schema: str) -> DataFrame:
-    try:
-        versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
-    except Exception:
+    if not path_exists(spark, out):  # no batch had anything to write
         return spark.createDataFrame([], schema)
+    versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
     return pick_one(versions.drop("batch"), list(key), ["_batch"]).drop("_batch")
 
 
@@ -89,16 +90,21 @@ TRADE_BAR_SCHEMA = ("symbol string, datetime timestamp, open double, high double
 
 
 def trade_bars_stream(spark: SparkSession, root: str, lateness_seconds: int = 3600,
-                      interval_seconds: int = 900) -> DataFrame:
+                      interval_seconds: int = 900,
+                      files_per_batch: int | None = None) -> DataFrame:
     """15-minute bars from the trade feed read as a stream.
 
     A trade counts only if it arrives (``received_at``) before its bucket's
     end plus the lateness limit; copies of a trade count once even across
     micro-batches (``dropDuplicatesWithinWatermark``).  The aggregation is
     updated per micro-batch and the returned frame holds the current bars.
+
+    The watermark trails the latest trade time by the lateness limit and one
+    bucket: a trade that is on time can't be behind it, and a bucket that it
+    has passed is final, so its state goes.
     """
     state = state_root(spark, "trade_bars", root)
-    ticks = (_table_stream(spark, root, "trade_ticks", TRADE_TICKS)
+    ticks = (_table_stream(spark, root, "trade_ticks", TRADE_TICKS, files_per_batch)
              .withColumn("price", F.when(~F.isnan("price"), F.col("price")))
              .filter(F.col("price").isNotNull()))
     secs = F.unix_seconds("time")
@@ -107,13 +113,14 @@ def trade_bars_stream(spark: SparkSession, root: str, lateness_seconds: int = 36
                                            F.lit(interval_seconds + lateness_seconds))
     counted = (ticks.withColumn("datetime", bucket)
                .filter(F.col("received_at") < deadline)
-               .withWatermark("time", f"{lateness_seconds} seconds")
+               .withWatermark("time", f"{lateness_seconds + interval_seconds} seconds")
                .dropDuplicatesWithinWatermark(["symbol", "trade_id"]))
     order = F.struct("time", "trade_id")
-    bars = (counted.groupBy("symbol", "datetime")
+    bars = (counted.groupBy("symbol", F.window("time", f"{interval_seconds} seconds"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades")))
+                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
+            .withColumn("datetime", F.col("window.start")).drop("window"))
     _run(bars.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{state}/out")),
          f"{state}/checkpoint")
     return _latest_versions(spark, f"{state}/out", ["symbol", "datetime"], TRADE_BAR_SCHEMA)
@@ -128,7 +135,6 @@ def promote_stream(spark: SparkSession, root: str, audit_date=None) -> DataFrame
     before the series' silver mark or already in silver_bars are left out.
     """
     state = state_root(spark, "promote", root)
-    from barlake.sources.tables import read_table
     coverage = read_table(spark, root, "coverage_marks")
     silver = read_table(spark, root, "silver_bars")
     if audit_date is None:
@@ -149,10 +155,9 @@ def promote_stream(spark: SparkSession, root: str, audit_date=None) -> DataFrame
 
     stream = _table_stream(spark, root, "bronze_quotes", BRONZE_TEXT)
     _run(stream.writeStream.foreachBatch(upsert), f"{state}/checkpoint")
-    try:
-        versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*").drop("batch")
-    except Exception:
+    if not path_exists(spark, out):
         return spark.createDataFrame([], SILVER)
+    versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*").drop("batch")
     best = pick_one(versions.drop("_batch"), ["symbol", "base_currency", "frequency", "datetime"],
                     ["load_date", "close", "high", "low", "open", "volume"]).drop("load_date")
     return lake.to_silver(best, F.lit(audit).cast("date")).select(*SILVER_COLUMNS)
