@@ -18,8 +18,8 @@ from barlake.llm.texts import map_slices, texts_of
 ASCII_SPACE = "\t\n\x0b\x0c\r "
 PIECE = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 
-#: Pieces that a worker remembers before it starts afresh.
-PIECES_KEPT = 500_000
+#: Pieces, and words, that a worker remembers before it starts afresh.
+PIECES_KEPT = 800_000
 
 
 #: A word of plain letters, perhaps after white space and before marks other than an apostrophe.
@@ -66,14 +66,19 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes | None:
         simple = SIMPLE.fullmatch(piece)
-        if simple and (self.plain or simple[1] in ("", " ")):
+        if simple and (self.plain or len(simple[1]) < 2):
             space, word, marks = simple.groups()
-            word = word.lower() if self.plain else space + word
+            before = b""
+            if self.plain:
+                word = word.lower()
+            elif space == " ":
+                word = space + word
+            elif space:  # other white space is a word of its own
+                before = self[space]
             ids = self.words.get(word)
             if ids is None:
                 ids = self.words[word] = packed(self.word_ids(word.translate(self.symbols)))
-            if marks:
-                ids += self[marks]
+            ids = before + ids + (self[marks] if marks else b"")
         elif piece[-1].isspace() and piece[-1] not in ASCII_SPACE:
             ids = None
         else:
@@ -84,6 +89,7 @@ class Pieces(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > PIECES_KEPT:
             self.clear()
+        if len(self.words) > PIECES_KEPT:
             self.words.clear()
         try:
             return b"".join(map(self.__getitem__, PIECE.findall(text)))
