@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.texts import map_slices, texts_of
-from barlake.llm.tokens import Pieces, byte_symbols, per_worker, read_tokenizer
+from barlake.llm.tokens import BATCH_ROWS, Pieces, byte_symbols, per_worker, read_tokenizer
 
 SHIFT = 21  # token ids are below 2 ** SHIFT
 
@@ -173,14 +173,15 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         encoder = per_worker(content, TextEncoder)
 
         def apply(batch):
-            found = [encoder.encode(t) for t in batch["text"].to_pylist()]
+            found = encoder.encode(batch["text"]).to_pylist()
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), dtype="<i4"))
             return {"doc_id": batch["doc_id"], "token_ids": ids}
 
         return apply
 
-    return map_slices(texts_of(docs, id_col, text_col), make, "doc_id long, token_ids array<int>")
+    return map_slices(texts_of(docs, id_col, text_col), make, "doc_id long, token_ids array<int>",
+                      rows=BATCH_ROWS)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -136,9 +136,9 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
                 names=["part", "block", "doc_ids", "sizes", "tokens"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(doc_id.as_py())
-                found.append(pieces.encode(text.as_py()) + end)
+            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), pieces.encode(batch["text"])):
+                ids.append(doc_id)
+                found.append(tokens.as_py() + end)
                 size += len(found[-1])
                 if size >= 4 * BLOCK_IDS:
                     yield rows()

@@ -1,26 +1,36 @@
 """Token ids of whole texts, from a tokenizer file.
 
 Most pieces of text recur, so a Python worker encodes a piece once and reuses its
-ids.  A text is cut only before ASCII white space that follows another
-character: no tokenizer used here lets a token reach across such a place.
+ids.  A text is cut only before ASCII white space that follows another character,
+and between an ASCII letter and a mark that no added token contains: no tokenizer
+used here lets a token reach across such a place.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
+import string
+import sys
+from array import array
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barlake.llm.texts import map_slices, texts_of
 
 ASCII_SPACE = "\t\n\x0b\x0c\r "
-PIECE = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+
+#: Kinds of bytes, by which texts are cut.
+SPACE, LETTER, MARK = 1, 2, 3
 
 #: Pieces, and words, that a worker remembers before it starts afresh.
 PIECES_KEPT = 800_000
 
+#: Bytes of text whose pieces are looked up together.
+SLICE_BYTES = 8_000_000
+BATCH_ROWS = 4096
 
 #: A word of plain letters, perhaps after white space and before marks other than an apostrophe.
 SIMPLE = re.compile("([\t-\r ]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
@@ -56,6 +66,11 @@ class Pieces(dict):
         self.words: dict[str, bytes] = {}
         symbol = {b: s for s, b in byte_symbols().items()}
         self.symbols = {c: "".join(symbol[b] for b in chr(c).encode()) for c in range(256)}
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds = bytes(
+            SPACE if chr(b) in ASCII_SPACE else LETTER if chr(b) in string.ascii_letters else
+            MARK if chr(b) in string.punctuation and chr(b) not in added else 0
+            for b in range(256))
 
     def word_ids(self, symbols: str) -> list[int]:
         """The ids of one word, given as the symbols of its bytes."""
@@ -77,7 +92,8 @@ class Pieces(dict):
                 before = self[space]
             ids = self.words.get(word)
             if ids is None:
-                ids = self.words[word] = packed(self.word_ids(word.translate(self.symbols)))
+                symbols = word if word.isascii() and word[0] != " " else word.translate(self.symbols)
+                ids = self.words[word] = packed(self.word_ids(symbols))
             ids = before + ids + (self[marks] if marks else b"")
         elif piece[-1].isspace() and piece[-1] not in ASCII_SPACE:
             ids = None
@@ -86,19 +102,58 @@ class Pieces(dict):
         self[piece] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as binary; the texts are handled a few megabytes at a time."""
+        texts = texts.cast(pa.string())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().cumsum()
+        parts, at = [], 0
+        while at < len(texts):
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(sizes.searchsorted(before + SLICE_BYTES, "right")))
+            parts.append(self._encode_slice(texts.slice(at, end - at)))
+            at = end
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
+        """Cut all texts into pieces, look up each different piece once, and join the ids."""
+        import numpy as np
+
         if len(self) > PIECES_KEPT:
             self.clear()
         if len(self.words) > PIECES_KEPT:
             self.words.clear()
-        try:
-            return b"".join(map(self.__getitem__, PIECE.findall(text)))
-        except TypeError:  # a piece with an open end
-            return packed(self.text_ids(text))
+        offsets = np.frombuffer(texts.buffers()[1], "<i4")[texts.offset:][: len(texts) + 1]
+        ends = offsets - offsets[0]
+        if not ends[-1]:
+            return pa.array([b""] * len(texts), pa.binary())
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
+        kinds = np.frombuffer(self.kinds, np.uint8)[data]
+        cut = np.ones(len(data) + 1, dtype=bool)
+        cut[1:-1] = ((kinds[1:] == SPACE) & (kinds[:-1] != SPACE)
+                     | (kinds[1:] == MARK) & (kinds[:-1] == LETTER))
+        cut[ends] = True
+        cuts = np.flatnonzero(cut).astype("<i4")
+        pieces = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        known = [self[p] for p in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.array([x or b"" for x in known], pa.binary()).take(pieces.indices)
+        first = cuts.searchsorted(ends)  # the first piece of every text
+        joined = pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer(np.frombuffer(ids.buffers()[1], "<i4")[first]), ids.buffers()[2]])
+        if None not in known:
+            return joined
+        # Texts with an open piece are encoded whole.
+        is_open = np.array([x is None for x in known])[pieces.indices.to_numpy()]
+        count = np.concatenate([[0], is_open.cumsum()])[first]
+        return pa.array([packed(self.text_ids(texts[i].as_py())) if count[i + 1] > count[i]
+                         else x.as_py() for i, x in enumerate(joined)], pa.binary())
 
 
 def packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
 
 
 def load_tokenizer(content: str):
@@ -142,15 +197,12 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "
     has the end id alone; repeated rows stay repeated.
     """
     content = read_tokenizer(docs, tokenizer_path)
-    end = end_id.to_bytes(4, "little")
+    end = pa.scalar(end_id.to_bytes(4, "little"))
 
     def make():
         pieces = per_worker(content, Pieces)
+        return lambda batch: {"doc_id": batch["doc_id"], "tokens": pc.binary_join_element_wise(
+            pieces.encode(batch["text"]), end, b"")}
 
-        def apply(batch):
-            return {"doc_id": batch["doc_id"],
-                    "tokens": [pieces.encode(t) + end for t in batch["text"].to_pylist()]}
-
-        return apply
-
-    return map_slices(texts_of(docs, id_col, text_col), make, "doc_id long, tokens binary")
+    return map_slices(texts_of(docs, id_col, text_col), make, "doc_id long, tokens binary",
+                      rows=BATCH_ROWS)
