@@ -14,7 +14,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.texts import map_slices, texts_of
@@ -27,7 +27,7 @@ LIMIT = 18
 STEP = 256
 BLOCK_IDS = 1 << 19
 
-PLAIN = "part int, block int, doc_ids array<long>, sizes array<long>, tokens binary"
+PLAIN = "part int, block int, start long, doc_ids array<long>, sizes array<long>, tokens binary"
 CODED = ("part int, block int, start long, doc_ids array<long>, sizes array<long>, "
          "checkpoints array<long>, bits binary")
 
@@ -117,7 +117,10 @@ class Code:
 
 
 def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The ids of all documents in ascending order of doc_id, in blocks."""
+    """The ids of all documents in ascending order of doc_id, in blocks.
+
+    ``start`` counts the ids before a block in its part.
+    """
     content, end = read_tokenizer(docs, tokenizer_path), end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +128,15 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
         part, block = TaskContext.get().partitionId(), 0
         pieces = per_worker(content, Pieces)
-        ids, found, size = [], [], 0
+        ids, found, size, start = [], [], 0, 0
 
         def rows():
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([block], pa.int32()),
-                 pa.array([ids], pa.list_(pa.int64())),
+                 pa.array([start], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([[len(x) // 4 for x in found]], pa.list_(pa.int64())),
                  pa.array([b"".join(found)], pa.binary())],
-                names=["part", "block", "doc_ids", "sizes", "tokens"])
+                names=["part", "block", "start", "doc_ids", "sizes", "tokens"])
 
         for batch in batches:
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), pieces.encode(batch["text"])):
@@ -142,6 +145,7 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
                 size += len(found[-1])
                 if size >= 4 * BLOCK_IDS:
                     yield rows()
+                    start += size // 4
                     ids, found, size, block = [], [], 0, block + 1
         if ids:
             yield rows()
@@ -183,28 +187,29 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     spark.createDataFrame(list(lengths.items()), "id long, bits int").coalesce(1) \
         .write.parquet(f"{path}/codebook")
 
-    # Ids before each block: those of earlier parts, and of earlier blocks in its part.
-    sizes = blocks.select("part", "block", F.aggregate("sizes", F.lit(0).cast("long"),
-                                                       lambda a, b: a + b).alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    own = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("inside", F.coalesce(F.sum("n").over(own), F.lit(0))).join(
-        parts, "part").select("part", "block", (F.col("before") + F.col("inside")).alias("start"))
-    sent = spark.sparkContext.broadcast(lengths)
+    # Ids before each part; there is one row per shuffle partition, whatever the data's size.
+    before, total = {}, 0
+    for row in blocks.groupBy("part").agg(
+            F.max(F.col("start") + F.expr("aggregate(sizes, 0L, (a, b) -> a + b)")).alias("n")
+            ).orderBy("part").collect():
+        before[row["part"]] = total
+        total += row["n"]
+    sent = spark.sparkContext.broadcast((lengths, before))
 
     def make():
-        code = Code(sent.value)
+        lengths, before = sent.value
+        code = Code(lengths)
 
         def apply(batch):
             coded = [code.encode(t.as_py()) for t in batch["tokens"]]
-            return {n: batch[n] for n in ("part", "block", "start", "doc_ids", "sizes")} | {
-                "bits": [b for b, _ in coded], "checkpoints": [c for _, c in coded]}
+            starts = [before[part] + start for part, start in
+                      zip(batch["part"].to_pylist(), batch["start"].to_pylist())]
+            return {n: batch[n] for n in ("part", "block", "doc_ids", "sizes")} | {
+                "start": starts, "bits": [b for b, _ in coded], "checkpoints": [c for _, c in coded]}
 
         return apply
 
-    map_slices(blocks.join(starts, ["part", "block"]), make, CODED, rows=4) \
+    map_slices(blocks, make, CODED, rows=4) \
         .write.partitionBy("part").parquet(f"{path}/blocks")
 
 
