@@ -97,12 +97,8 @@ def promote_epoch(bronze: DataFrame, coverage: DataFrame, silver: DataFrame,
     newest = bronze.agg(F.max("load_date").alias("_newest"))
     latest = (bronze.join(F.broadcast(newest), F.col("load_date") == F.col("_newest"), "inner")
               .drop("_newest"))
-    typed = (latest.withColumn("type", F.when(F.col("origin") == "scraping", F.lit("indices"))
-                               .otherwise(F.lit("cryptos")))
-             .withColumn("base_currency", F.lit("USD"))
-             .withColumn("frequency", F.lit("15min"))
-             .select("symbol", "base_currency", "type", "frequency", "datetime", "open", "high",
-                     "low", "close", "volume", "trades"))
+    typed = epoch_series(latest).select("symbol", "base_currency", "type", "frequency", "datetime",
+                                        "open", "high", "low", "close", "volume", "trades")
     one = pick_one(typed, ["symbol", "datetime"], ["close", "volume", "high", "low", "open",
                                                     "trades"])
     fresh = newer_than(one, series_marks(coverage, "silver", "15min"), ["symbol", "frequency"])
@@ -145,21 +141,46 @@ def promote_text(bronze: DataFrame, coverage: DataFrame, silver: DataFrame, now,
     return to_silver(not_in_silver(fresh, silver), audit_date)
 
 
+def epoch_series(bronze: DataFrame) -> DataFrame:
+    """Epoch bronze (cryptos and indices) with the series columns that silver has."""
+    return bronze.withColumns({
+        "type": F.when(F.col("origin") == "scraping", "indices").otherwise("cryptos"),
+        "base_currency": F.lit("USD"), "frequency": F.lit("15min")})
+
+
+def rebuild(epoch: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One bar per series and time over all loads of both bronze families.
+
+    The latest load wins, a missing load date being the oldest, then the larger
+    values; NaN counts as null, and null is lowest.
+    """
+    series = ["symbol", "base_currency", "type", "frequency", "datetime"]
+    values = ["close", "high", "low", "open", "volume"]
+    rows = epoch_series(epoch).select(*series, *values, "trades", "load_date").unionByName(
+        normalize_text_bars(quotes).select(*series, *values, "trades", "load_date"))
+    rows = rows.withColumns({c: nan_to_null(c) for c in values})
+    return pick_one(rows, series, ["load_date", *values, "trades"]).drop("load_date")
+
+
+SERIES = ["stage", "symbol", "base_currency", "type", "frequency"]
+
+
+def stage_times(bronze_epoch: DataFrame, bronze_text: DataFrame, silver: DataFrame,
+                extra=()) -> DataFrame:
+    """Every stored bar time with its stage and series, and the ``extra`` columns."""
+    epoch = epoch_series(bronze_epoch).withColumn("stage", F.lit("bronze"))
+    text = bronze_text.withColumns({
+        "stage": F.lit("bronze"), "base_currency": F.coalesce("base_currency", F.lit("USD")),
+        "datetime": parse_text_datetime("datetime")}).filter(F.col("datetime").isNotNull())
+    stored = silver.withColumn("stage", F.lit("silver"))
+    columns = [*SERIES, "datetime", *extra]
+    return epoch.select(*columns).unionByName(text.select(*columns)).unionByName(
+        stored.select(*columns))
+
+
 def coverage(bronze_epoch: DataFrame, bronze_text: DataFrame, silver: DataFrame) -> DataFrame:
     """First and last bar time per stage and series over bronze and silver."""
-    epoch = bronze_epoch.select(
-        F.lit("bronze").alias("stage"), "symbol", F.lit("USD").alias("base_currency"),
-        F.when(F.col("origin") == "scraping", F.lit("indices")).otherwise(F.lit("cryptos"))
-        .alias("type"), F.lit("15min").alias("frequency"), "datetime")
-    text = bronze_text.select(
-        F.lit("bronze").alias("stage"), "symbol",
-        F.coalesce(F.col("base_currency"), F.lit("USD")).alias("base_currency"), "type",
-        "frequency", parse_text_datetime("datetime").alias("datetime")
-    ).filter(F.col("datetime").isNotNull())
-    stored = silver.select(F.lit("silver").alias("stage"), "symbol", "base_currency", "type",
-                           "frequency", "datetime")
-    allrows = epoch.unionByName(text).unionByName(stored)
-    return (allrows.groupBy("stage", "symbol", "base_currency", "type", "frequency")
+    return (stage_times(bronze_epoch, bronze_text, silver).groupBy(*SERIES)
             .agg(F.min("datetime").alias("init_datetime"), F.max("datetime").alias("end_datetime"))
             .withColumn("table_name", F.concat("stage", F.lit("_t_"), "type"))
             .select("stage", "table_name", "symbol", "base_currency", "type", "frequency",

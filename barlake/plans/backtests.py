@@ -7,12 +7,13 @@ plain SQL over the tables; the test-suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import series_window
+from barlake.functions.columns import nan_to_null, ratio_or_one, series_window
 from barlake.operators import backtest as bt
 from barlake.operators.bars import latest_bars, resample_last
+from barlake.operators.indicators import rsi, sma
 from barlake.operators.strategies import (
     apply_strategy, rsi_trend_signals, time_slice, trix_wave_signals)
 from barlake.sources.tables import read_table
@@ -174,6 +175,77 @@ def trix_strategy_report(spark: SparkSession, root: str, n: int = 14) -> DataFra
     return bt.performance_report(curve, ["symbol"]).select(*REPORT_COLUMNS)
 
 
+def audit_strategies(spark: SparkSession, root: str) -> DataFrame:
+    """Published closes of every strategy against silver, and its return at either price.
+
+    Rows without a silver bar of the same symbol, frequency and time are
+    counted; both returns leave them out.
+    """
+    signals = read_table(spark, root, "signal_rows").withColumn("close", nan_to_null("close"))
+    bars = latest_bars(read_table(spark, root, "silver_bars").withColumn(
+        "close", nan_to_null("close")), None, ["symbol", "frequency"])
+    real = bars.where("close IS NOT NULL").select(
+        "symbol", F.col("frequency").alias("frecuency"), "datetime", F.col("close").alias("real"))
+    rows = (bt.collapse_signals(signals).select(*K, "datetime", "close", "signal")
+            .join(real, ["symbol", "frecuency", "datetime"], "left")
+            .withColumn("matched", F.col("real").isNotNull()))
+    # Matched rows form a series of their own, so that each compounds from the matched row before.
+    series = [*K, "matched"]
+    claimed = bt.equity_curve(rows, series).drop("ret").withColumnsRenamed(
+        {"value": "claimed", "close": "published", "real": "close"})
+    both = bt.equity_curve(claimed, series)
+    changed = F.abs(F.col("published") - F.col("close")) > F.abs(F.col("close")) * 1e-9
+
+    def return_pct(value: str) -> F.Column:
+        last = F.max_by(value, F.when(F.col("matched"), F.col("datetime")))
+        return F.lit(100.0) * (last / F.lit(bt.INITIAL_BALANCE) - 1)
+
+    return both.groupBy(*K).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("matched")).alias("missing_bars"),
+        F.count_if(F.col("matched") & changed).alias("changed_closes"),
+        return_pct("claimed").alias("claimed_return_pct"),
+        return_pct("value").alias("silver_return_pct"))
+
+
+def tune_rsi_strategy(spark: SparkSession, root: str, shorts=(20, 50), longs=(100, 200),
+                      buys=(20, 30), sells=(70, 80), train: float = 0.7) -> DataFrame:
+    """Returns of the RSI trend strategy for every choice of parameters, per symbol.
+
+    The first ``train`` of a symbol's bars choose the parameters; the others
+    test them.  Indicators are computed once; a choice only changes how a row's
+    signal is read from them.
+    """
+    bars = resample_last(read_table(spark, root, "silver_bars").where("frequency = '15min'"), 900)
+    x = rsi(bars.select("symbol", "datetime", "close"), "close", 2)
+    for n in (*shorts, *longs):
+        x = sma(x, "close", n, out=f"sma{n}")
+    w = series_window(["symbol"])
+    cut = F.floor(F.lit(train) * F.count(F.lit(1)).over(Window.partitionBy("symbol")))
+    at = F.row_number().over(w)
+    before = {c: F.lag(c).over(w) for c in ("rsi", "close", *(f"sma{n}" for n in (*shorts, *longs)))}
+    x = x.select("symbol", "datetime", F.col("close").alias("now"), (at <= cut).alias("train"),
+                 # A part's value starts anew on its first row.
+                 ((at == 1) | (at == cut + 1)).alias("first"),
+                 *[c.alias(name) for name, c in before.items()])
+    choices = F.array(*[
+        F.struct(F.lit(s).alias("short"), F.lit(lo).alias("long"), F.lit(b).alias("buy"),
+                 F.lit(se).alias("sell"), F.col(f"sma{s}").alias("s"), F.col(f"sma{lo}").alias("l"))
+        for s in shorts for lo in longs for b in buys for se in sells])
+    x = x.select("symbol", "now", "train", "first", "rsi", "close", F.inline(choices))
+    factor = (F.when(F.col("first"), 1.0)
+              .when((F.col("rsi") < F.col("buy")) & (F.col("s") > F.col("l")),
+                    ratio_or_one("now", "close"))
+              .when((F.col("rsi") > F.col("sell")) & (F.col("s") < F.col("l")),
+                    ratio_or_one("close", "now")).otherwise(1.0))
+    keys = ["short", "long", "buy", "sell"]
+    in_train = F.col("train")
+    found = x.withColumn("factor", factor).groupBy("symbol", *keys).agg(
+        (F.lit(100.0) * (F.product(F.when(in_train, F.col("factor"))) - 1)).alias("train_return_pct"),
+        (F.lit(100.0) * (F.product(F.when(~in_train, F.col("factor"))) - 1)).alias("test_return_pct"))
+    best = Window.partitionBy("symbol").orderBy(F.col("train_return_pct").desc_nulls_last(), *keys)
+    return found.withColumn("chosen", F.row_number().over(best) == 1)
+
+
 # ---------------------------------------------------------------------------
 # Plain SQL statements of the same results, over tables named as in the lake.
 # ---------------------------------------------------------------------------
@@ -373,3 +445,38 @@ sig AS (SELECT symbol, datetime, close, signal FROM wave WHERE i > 1)"""
 
 
 TRIX_STRATEGY_REPORT_SQL = _strategy_report_sql(_trix_signal_ctes())
+
+AUDIT_STRATEGIES_SQL = """
+WITH s AS (
+  SELECT username, model_name, model_version, symbol, frecuency, datetime, close,
+         CASE WHEN signal IN (1, -1) THEN signal ELSE 0 END AS signal
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY username, model_name, model_version, symbol, frecuency, datetime
+          ORDER BY close DESC, signal DESC NULLS LAST) AS rn
+        FROM signal_rows WHERE close IS NOT NULL AND NOT isnan(close)) WHERE rn = 1),
+b AS (
+  SELECT symbol, frequency, datetime, close AS bar FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, frequency, datetime ORDER BY audit_time DESC,
+        nullif(close, 'NaN'::DOUBLE) DESC NULLS LAST) AS rn FROM silver_bars)
+  WHERE rn = 1 AND close IS NOT NULL AND NOT isnan(close)),
+j AS (
+  SELECT s.*, b.bar, b.bar IS NOT NULL AS matched
+  FROM s LEFT JOIN b ON b.symbol = s.symbol AND b.frequency = s.frecuency AND b.datetime = s.datetime),
+l AS (
+  SELECT *, lag(close) OVER w AS pc, lag(bar) OVER w AS pb, lag(signal) OVER w AS ps
+  FROM j WINDOW w AS (PARTITION BY username, model_name, model_version, symbol, frecuency, matched
+                      ORDER BY datetime)),
+f AS (
+  SELECT *,
+    CASE WHEN ps = 1 AND close <> 0 AND pc <> 0 THEN close / pc
+         WHEN ps = -1 AND close <> 0 AND pc <> 0 THEN pc / close ELSE 1.0 END AS cf,
+    CASE WHEN ps = 1 AND bar <> 0 AND pb <> 0 THEN bar / pb
+         WHEN ps = -1 AND bar <> 0 AND pb <> 0 THEN pb / bar ELSE 1.0 END AS bf
+  FROM l)
+SELECT username, model_name, model_version, symbol, frecuency, count(*) AS n_rows,
+       count(*) FILTER (WHERE NOT matched) AS missing_bars,
+       count(*) FILTER (WHERE matched AND abs(close - bar) > 1e-9 * abs(bar)) AS changed_closes,
+       100 * (product(cf) FILTER (WHERE matched) - 1) AS claimed_return_pct,
+       100 * (product(bf) FILTER (WHERE matched) - 1) AS silver_return_pct
+FROM f GROUP BY username, model_name, model_version, symbol, frecuency
+"""

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from barlake.functions.columns import parse_text_datetime
 from barlake.operators import lake
 from barlake.operators.bars import trades_to_bars as build_bars
-from barlake.schemas import SILVER_COLUMNS
-from barlake.session import path_exists
+from barlake.schemas import EPOCH_BARS_OUT, SILVER_COLUMNS
+from barlake.session import path_exists, stored
 from barlake.sources import payloads as pl
 from barlake.sources import sinks
 from barlake.sources.tables import read_table
@@ -286,6 +286,82 @@ def purge_silver_job(spark: SparkSession, silver_path: str, staging_root: str, a
                                 staging_root, partition_by=["symbol", "year"])
 
 
+def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
+    """All of silver anew, from the historic bar files and every bronze load.
+
+    The files count as the oldest load; of the copies of a bar that of the
+    latest load stays.  The audit date is the newest load date.
+    """
+    epoch = read_table(spark, root, "bronze_bars")
+    quotes = read_table(spark, root, "bronze_quotes")
+    files = load_historic_bar_files(spark, root).withColumn("load_date", F.lit(None).cast("date"))
+    newest = (epoch.select("load_date").unionAll(quotes.select("load_date"))
+              .agg(F.max("load_date").alias("_audit")))
+    rows = lake.rebuild(files.select(*EPOCH_BARS_OUT).unionByName(epoch.select(*EPOCH_BARS_OUT)),
+                        quotes)
+    return lake.to_silver(rows.crossJoin(F.broadcast(newest)), F.col("_audit"))
+
+
+def rebuild_silver_job(spark: SparkSession, root: str, lake_dir: str, staging_root: str) -> int:
+    """Replace the silver tables of a lake by rebuilt ones, each through a checked staging copy."""
+    rows = stored(rebuild_silver(spark, root), "rebuilt-silver")
+    return sum(sinks.replace_staged(spark, rows.where(F.col("type") == row["type"]),
+                                    sinks.lake_path(lake_dir, "silver", row["type"]), staging_root,
+                                    partition_by=["symbol", "year"])
+               for row in rows.select("type").distinct().collect())
+
+
+def _daily_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a day's payloads add to epoch bronze, to text bronze and to silver."""
+    epoch = daily_crypto_load(spark, root).unionByName(ingest_column_arrays(spark, root))
+    text = ingest_vendor_records(spark, root).withColumn("volume", F.col("volume").cast("string"))
+    every = lake.rebuild(
+        read_table(spark, root, "bronze_bars").select(*EPOCH_BARS_OUT).unionByName(epoch),
+        read_table(spark, root, "bronze_quotes").select(*TEXT_BRONZE_OUT).unionByName(text))
+    marks = lake.series_marks(read_table(spark, root, "coverage_marks"), "silver")
+    fresh = lake.not_in_silver(lake.newer_than(every, marks, ["symbol", "frequency"]),
+                               read_table(spark, root, "silver_bars"))
+    day = _fetch_day(read_table(spark, root, "landed_payloads"), "_audit")
+    return epoch, text, lake.to_silver(fresh.crossJoin(F.broadcast(day)), F.col("_audit"))
+
+
+def daily_lake_run(spark: SparkSession, root: str) -> DataFrame:
+    """The coverage catalog after a day's run over all asset classes.
+
+    Landed payloads become bronze bars, bronze bars after their series' mark
+    become silver bars, and ``new_bars`` counts the bar times each series gained.
+    """
+    epoch, text, fresh = _daily_rows(spark, root)
+
+    def grown(table: str, rows: DataFrame) -> DataFrame:
+        old = read_table(spark, root, table).select(*rows.columns)
+        return old.withColumn("new", F.lit(False)).unionByName(rows.withColumn("new", F.lit(True)))
+
+    times = lake.stage_times(grown("bronze_bars", epoch), grown("bronze_quotes", text),
+                             grown("silver_bars", fresh), ["new"])
+    return (times.groupBy(*lake.SERIES, "datetime").agg(F.min("new").alias("new"))
+            .groupBy(*lake.SERIES).agg(F.min("datetime").alias("init_datetime"),
+                                       F.max("datetime").alias("end_datetime"),
+                                       F.count_if("new").alias("new_bars"))
+            .select("stage", F.concat("stage", F.lit("_t_"), "type").alias("table_name"), "symbol",
+                    "base_currency", "type", "frequency", "init_datetime", "end_datetime",
+                    "new_bars"))
+
+
+def daily_lake_job(spark: SparkSession, root: str, lake_dir: str) -> None:
+    """Append a day's new bronze and silver bars to a lake and replace its coverage catalog."""
+    epoch, text, fresh = (stored(rows, "daily-run") for rows in _daily_rows(spark, root))
+    catalog = stored(daily_lake_run(spark, root).drop("new_bars"), "daily-run")
+    indices = F.col("origin") == "scraping"
+    sinks.write_bronze(epoch.where(~indices), lake_dir, "cryptos")
+    sinks.write_bronze(epoch.where(indices), lake_dir, "indices")
+    for asset_class in ("forex", "commodities"):
+        sinks.write_bronze(text.where(F.col("type") == asset_class), lake_dir, asset_class)
+    for asset_class in ("cryptos", "indices", "forex", "commodities"):
+        sinks.write_silver(fresh.where(F.col("type") == asset_class), lake_dir, asset_class)
+    sinks.write_coverage(catalog, lake_dir)
+
+
 def resolve_read_requests(spark: SparkSession, root: str) -> DataFrame:
     """Reader requests validated and expanded to clamped per-symbol year ranges."""
     return lake.resolve_requests(read_table(spark, root, "read_requests"),
@@ -822,3 +898,80 @@ SELECT coalesce(a.stage, m.stage) AS stage, coalesce(a.symbol, m.symbol) AS symb
             WHEN a.actual_end > m.marked_end THEN 'stale' ELSE 'current' END AS status
 FROM a FULL JOIN m ON a.stage = m.stage AND a.symbol = m.symbol AND a.frequency = m.frequency
 """
+
+REBUILD_SILVER_SQL = """
+WITH files AS (""" + LOAD_HISTORIC_BAR_FILES_SQL + """),
+u AS (
+  SELECT symbol, 'USD' AS base_currency,
+         CASE WHEN origin = 'scraping' THEN 'indices' ELSE 'cryptos' END AS type,
+         '15min' AS frequency, datetime, open, high, low, close, volume, trades,
+         CAST(NULL AS DATE) AS load_date
+  FROM files
+  UNION ALL
+  SELECT symbol, 'USD', CASE WHEN origin = 'scraping' THEN 'indices' ELSE 'cryptos' END, '15min',
+         datetime, open, high, low, close, volume, trades, load_date
+  FROM bronze_bars
+  UNION ALL
+  SELECT symbol, coalesce(base_currency, 'USD'), type, frequency,
+         CAST(coalesce(TRY_STRPTIME(trim(datetime), '%Y-%m-%d %H:%M:%S'),
+                       TRY_STRPTIME(trim(datetime), '%Y-%m-%d')) AS TIMESTAMPTZ),
+         open, high, low, close, TRY_CAST(trim(volume) AS DOUBLE), NULL, load_date
+  FROM bronze_quotes),
+n AS (
+  SELECT * REPLACE (nullif(open, 'NaN'::DOUBLE) AS open, nullif(high, 'NaN'::DOUBLE) AS high,
+                    nullif(low, 'NaN'::DOUBLE) AS low, nullif(close, 'NaN'::DOUBLE) AS close,
+                    nullif(volume, 'NaN'::DOUBLE) AS volume)
+  FROM u WHERE datetime IS NOT NULL),
+one AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY symbol, base_currency, type, frequency, datetime
+      ORDER BY load_date DESC NULLS LAST, close DESC NULLS LAST, high DESC NULLS LAST,
+               low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST,
+               trades DESC NULLS LAST) AS rn
+  FROM n)
+SELECT symbol, base_currency, type, datetime, CAST(datetime AS DATE) AS date,
+       strftime(datetime, '%H:%M:%S') AS time, frequency, CAST(year(datetime) AS INTEGER) AS year,
+       CAST(month(datetime) AS INTEGER) AS month, CAST(day(datetime) AS INTEGER) AS day,
+       open, high, low, close, volume, trades,
+       greatest((SELECT max(load_date) FROM bronze_bars), (SELECT max(load_date) FROM bronze_quotes))
+         AS audit_time
+FROM one WHERE rn = 1
+"""
+
+DAILY_LAKE_RUN_SQL = """
+WITH crypto AS (""" + DAILY_CRYPTO_LOAD_SQL + """),
+arrays AS (""" + INGEST_COLUMN_ARRAYS_SQL + """),
+records AS (""" + INGEST_VENDOR_RECORDS_SQL + """),
+bronze AS (
+  SELECT symbol, 'USD' AS base_currency,
+         CASE WHEN origin = 'scraping' THEN 'indices' ELSE 'cryptos' END AS type,
+         '15min' AS frequency, datetime, fresh
+  FROM (SELECT symbol, origin, datetime, false AS fresh FROM bronze_bars
+        UNION ALL SELECT symbol, origin, datetime, true FROM crypto
+        UNION ALL SELECT symbol, origin, datetime, true FROM arrays)
+  UNION ALL
+  SELECT symbol, coalesce(base_currency, 'USD'), type, frequency,
+         CAST(coalesce(TRY_STRPTIME(trim(datetime), '%Y-%m-%d %H:%M:%S'),
+                       TRY_STRPTIME(trim(datetime), '%Y-%m-%d')) AS TIMESTAMPTZ), fresh
+  FROM (SELECT symbol, base_currency, type, frequency, datetime, false AS fresh FROM bronze_quotes
+        UNION ALL SELECT symbol, base_currency, type, frequency, datetime, true FROM records)),
+marks AS (SELECT symbol, frequency, max(end_datetime) AS e FROM coverage_marks
+          WHERE stage = 'silver' GROUP BY symbol, frequency),
+stages AS (
+  SELECT 'bronze' AS stage, * FROM bronze WHERE datetime IS NOT NULL
+  UNION ALL
+  SELECT 'silver', symbol, base_currency, type, frequency, datetime, false FROM silver_bars
+  UNION ALL
+  SELECT 'silver', b.symbol, b.base_currency, b.type, b.frequency, b.datetime, true
+  FROM bronze b LEFT JOIN marks m ON m.symbol = b.symbol AND m.frequency = b.frequency
+  WHERE b.datetime IS NOT NULL AND (m.e IS NULL OR b.datetime > m.e)
+    AND NOT EXISTS (SELECT 1 FROM silver_bars s WHERE s.symbol = b.symbol
+                    AND s.frequency = b.frequency AND s.datetime = b.datetime)),
+times AS (
+  SELECT stage, symbol, base_currency, type, frequency, datetime, bool_and(fresh) AS fresh
+  FROM stages GROUP BY ALL)
+SELECT stage, stage || '_t_' || type AS table_name, symbol, base_currency, type, frequency,
+       min(datetime) AS init_datetime, max(datetime) AS end_datetime,
+       count(*) FILTER (WHERE fresh) AS new_bars
+FROM times GROUP BY stage, symbol, base_currency, type, frequency
+"""

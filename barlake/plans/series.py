@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.columns import nan_to_null, series_window
 from barlake.operators import bars as bar_ops
 from barlake.operators import models as model_ops
 from barlake.operators import series as ser
@@ -16,6 +17,13 @@ from barlake.sources.tables import read_table
 INDICES = ["EuroStoxx50", "DAX", "IBEX35", "Nasdaq", "DowJones", "Nikkei225", "SP500"]
 PANEL_TARGET = "XBTUSD"
 PANEL_PREDICTORS = ["SP500", "Nasdaq", "GCUSD", "USDEUR"]
+#: The modelled coins and the series that predict each of them.
+COIN_PREDICTORS = {
+    "XBTUSD": ["SP500", "Nikkei225", "IBEX35", "Nasdaq", "DAX"],
+    "ETHUSD": ["XBTUSD", "Nikkei225", "Nasdaq", "IBEX35"],
+    "LINKUSD": ["XBTUSD", "Nikkei225", "DAX", "IBEX35"],
+    "XDGUSD": ["XBTUSD", "Nikkei225", "DAX", "IBEX35"],
+}
 PIVOT_SYMBOLS = ["XBTUSD", "ETHUSD", "SP500", "Nasdaq", "GCUSD", "USDEUR"]
 
 
@@ -95,6 +103,32 @@ def daily_panel(spark: SparkSession, root: str, target: str = PANEL_TARGET,
     return ser.daily_panel(bars_daily(spark, root), target, predictors, start, end)
 
 
+def coin_panels(spark: SparkSession, root: str, panels: dict | None = None) -> DataFrame:
+    """Model panels of several coins: the next close beside the filled closes of predictors.
+
+    ``panels`` maps a coin to its predictors.  Quotes are taken at the coin's
+    own times and filled forward, then backward, which uses later quotes.
+    """
+    panels = panels or COIN_PREDICTORS
+    used = [p for own in panels.values() for p in own]
+    symbols = list(dict.fromkeys([p for p in used if p in panels] + used))  # coins first
+    stored = silver(spark, root).withColumn("close", nan_to_null("close"))
+    bars = bar_ops.latest_bars(stored).select("symbol", "datetime", "close")
+    quotes = (bars.where(F.col("symbol").isin(symbols)).groupBy("datetime")
+              .pivot("symbol", symbols).agg(F.first("close")))
+    rows = (bars.where(F.col("symbol").isin(*panels)).withColumnRenamed("symbol", "target")
+            .join(quotes, "datetime", "left"))
+    names = [f"{s}_close" for s in symbols]
+    rows = rows.select("target", "datetime", "close", *[
+        F.when(F.col("target").isin([t for t, own in panels.items() if s in own]), F.col(s)).alias(n)
+        for s, n in zip(symbols, names)])
+    w = series_window(["target"])
+    filled = ser.fill_gaps(rows, names, "forward_backward", keys=["target"])
+    return (filled.withColumns({"label": F.lead("close").over(w),
+                                "_next": F.lead("datetime").over(w)})
+            .where("_next IS NOT NULL").select("target", "datetime", "close", "label", *names))
+
+
 def cadence_report(spark: SparkSession, root: str) -> DataFrame:
     """Spacing check of every stored 15-minute series, repeats included."""
     rows = silver(spark, root).filter(F.col("frequency") == "15min")
@@ -257,3 +291,38 @@ FROM bars
 """
 
 RESAMPLE_LAST_SQL = st_sql.RESAMPLE_LAST
+
+COIN_PANELS_SQL = """
+WITH bars AS (
+  SELECT symbol, datetime, nullif(close, 'NaN'::DOUBLE) AS close FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, datetime ORDER BY audit_time DESC,
+        nullif(close, 'NaN'::DOUBLE) DESC NULLS LAST) AS rn
+    FROM silver_bars WHERE frequency = '15min') WHERE rn = 1),
+pairs(target, predictor) AS (VALUES
+  ('XBTUSD', 'SP500'), ('XBTUSD', 'Nikkei225'), ('XBTUSD', 'IBEX35'), ('XBTUSD', 'Nasdaq'),
+  ('XBTUSD', 'DAX'), ('ETHUSD', 'XBTUSD'), ('ETHUSD', 'Nikkei225'), ('ETHUSD', 'Nasdaq'),
+  ('ETHUSD', 'IBEX35'), ('LINKUSD', 'XBTUSD'), ('LINKUSD', 'Nikkei225'), ('LINKUSD', 'DAX'),
+  ('LINKUSD', 'IBEX35'), ('XDGUSD', 'XBTUSD'), ('XDGUSD', 'Nikkei225'), ('XDGUSD', 'DAX'),
+  ('XDGUSD', 'IBEX35')),
+q AS (
+  SELECT p.target, p.predictor, t.datetime, t.close, b.close AS quote,
+         lead(t.close) OVER w AS label, lead(t.datetime) OVER w AS following
+  FROM pairs p JOIN bars t ON t.symbol = p.target
+  LEFT JOIN bars b ON b.symbol = p.predictor AND b.datetime = t.datetime
+  WINDOW w AS (PARTITION BY p.target, p.predictor ORDER BY t.datetime)),
+f AS (
+  SELECT *, coalesce(
+      last_value(quote IGNORE NULLS) OVER (PARTITION BY target, predictor ORDER BY datetime
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      first_value(quote IGNORE NULLS) OVER (PARTITION BY target, predictor ORDER BY datetime
+          ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS filled
+  FROM q)
+SELECT target, datetime, any_value(close) AS close, any_value(label) AS label,
+       max(filled) FILTER (WHERE predictor = 'XBTUSD') AS XBTUSD_close,
+       max(filled) FILTER (WHERE predictor = 'SP500') AS SP500_close,
+       max(filled) FILTER (WHERE predictor = 'Nikkei225') AS Nikkei225_close,
+       max(filled) FILTER (WHERE predictor = 'IBEX35') AS IBEX35_close,
+       max(filled) FILTER (WHERE predictor = 'Nasdaq') AS Nasdaq_close,
+       max(filled) FILTER (WHERE predictor = 'DAX') AS DAX_close
+FROM f WHERE following IS NOT NULL GROUP BY target, datetime
+"""
