@@ -1,9 +1,9 @@
 """Bar construction and de-duplication.
 
 De-duplication is written as a grouped ``max``/``min`` of a struct whose
-leading fields are the precedence order.  That is a hash aggregate with
-map-side partial aggregation, so a hot symbol is pre-reduced before the
-shuffle and no per-key sort is needed (unlike ``row_number``).
+leading fields are the precedence order.  Spark aggregates partly before the
+shuffle, so a hot symbol is reduced early; it sorts for that, because a struct
+doesn't fit its hash aggregate.
 """
 
 from __future__ import annotations
@@ -56,8 +56,8 @@ def trades_to_bars(trades: DataFrame, interval_seconds: int = 900, keys=("symbol
     """OHLCV bars from trade ticks on the UTC epoch grid (left-closed, labelled by start).
 
     A trade counts once per (keys, trade id).  open and close are the first and
-    last price by (time, trade id).  Both steps are hash aggregates with
-    partial aggregation, so one hot symbol does not land in one task.
+    last price by (time, trade id).  Both steps aggregate partly before the
+    shuffle and by more than the symbol, so a hot symbol spreads over many tasks.
     """
     keys = list(keys)
     clean = trades.select(*keys, id_col, time_col, nan_to_null(F.col("price")).alias("price"),
