@@ -3,9 +3,8 @@
 Lines are parsed by a tree of fixed depth: the first level is the number of
 tokens, the next ones the leading tokens.  In a leaf, tokens with a digit and
 tokens that few documents have at their place are fields of a template; the
-others are constant.  A template recurs if it is found in enough documents that
-have little else in common, so the lines of copied documents aren't taken for
-boilerplate.
+others are constant.  A template recurs if it is found in enough different texts.
+All copies of a text count once, so their lines aren't taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -25,8 +24,10 @@ DIGIT = re.compile(r"\d")
 DEPTH, LEAST_TOKENS = 3, 4
 #: Share of constant tokens in a template.
 CONSTANT = 0.7
-#: A template recurs in a number of different texts that is at least this share of its documents.
-DIFFERENT = 0.25
+#: A text that shares lines with many others is no copy if this share of its words is in other lines.
+OWN = 0.1
+#: Words at each end by which a line of twice as many is known again after changes between them.
+ENDS = 8
 
 
 def masked_tokens(line: str) -> list[str]:
@@ -45,52 +46,72 @@ def pattern_hash(tokens: list[str]) -> int:
 
 
 def _lines(texts: DataFrame, with_tokens: bool) -> DataFrame:
-    """The different long enough lines of every document: leaf, pattern and sketch.
+    """The different lines of every document that have words: leaf, pattern, size and keys.
 
-    The sketch is the hash of the longest other line of the document.  Copies
-    mostly share it, and texts with only boilerplate in common don't.
+    The keys are hashes of both ends of a long line, or the pattern of a short one.
     """
 
     def make():
         def apply(batch):
-            found = {n: [] for n in ("doc_id", "sketch", "leaf", "pattern", "tokens")}
+            found = {n: [] for n in ("doc_id", "leaf", "pattern", "size", "keys", "tokens")}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 lines = {}
                 for line in text.split("\n"):
                     tokens = masked_tokens(line)
                     lines[pattern_hash(tokens)] = tokens
-                first, *rest = sorted(lines, key=lambda x: (-len(lines[x]), x))[:2]
-                second = rest[0] if rest else 0
                 for pattern, tokens in lines.items():
-                    if len(tokens) >= LEAST_TOKENS:
+                    if tokens and (not with_tokens or len(tokens) >= LEAST_TOKENS):
+                        long = len(tokens) >= 2 * ENDS
                         found["doc_id"].append(doc_id)
-                        found["sketch"].append(second if pattern == first else first)
                         found["leaf"].append(pattern_hash([str(len(tokens)), *tokens[:DEPTH]]))
                         found["pattern"].append(pattern)
+                        found["size"].append(len(tokens))
+                        found["keys"].append([pattern_hash(tokens[:ENDS]), pattern_hash(
+                            tokens[-ENDS:])] if long and not with_tokens else [pattern])
                         found["tokens"].append(tokens if with_tokens else None)
             return found
 
         return apply
 
-    schema = "doc_id long, sketch long, leaf long, pattern long, tokens array<string>"
+    schema = ("doc_id long, leaf long, pattern long, size int, keys array<long>, "
+              "tokens array<string>")
     lines = map_slices(texts, make, schema)
-    return lines if with_tokens else lines.drop("tokens")
+    return lines.drop("size", "keys") if with_tokens else lines.drop("tokens")
 
 
-def _recurring(lines: DataFrame, least: int, *keys: str) -> DataFrame:
-    """The keys found in at least ``least`` documents that differ otherwise."""
-    return (lines.groupBy(*keys, "sketch").agg(F.count("*").alias("n"))
-            .groupBy(*keys).agg(F.count("*").alias("texts"), F.sum("n").alias("docs"))
-            .where((F.col("texts") >= least) & (F.col("texts") >= DIFFERENT * F.col("docs")))
-            .select(*keys))
+def text_sketches(lines: DataFrame, least: int) -> DataFrame:
+    """Rows (doc_id, sketch): copies of a text share the sketch, however many there are.
+
+    A line is a document's own if fewer than ``least`` documents have one of its
+    keys.  The sketch is one of the own lines, or, if they are a small part of the
+    document, the rarest of its other lines: in a copied text that is a line of the
+    text, not one that further documents have too.
+    """
+    keys = lines.select("doc_id", "pattern", "size", F.explode("keys").alias("key"))
+    common = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    by_line = keys.join(common, "key", "left").repartition("doc_id") \
+        .groupBy("doc_id", "pattern").agg(
+            F.first("size").alias("size"), F.min(F.when(F.col("n").isNotNull(), F.struct("n", "key")))
+            .alias("rarest"))
+    own = F.col("rarest").isNull()
+    return by_line.groupBy("doc_id").agg(F.when(
+        F.coalesce(F.sum(F.when(own, F.col("size"))), F.lit(0)) >= OWN * F.sum("size"),
+        F.min(F.when(own, F.col("pattern")))).otherwise(F.min("rarest")["key"]).alias("sketch"))
+
+
+def _recurring(lines: DataFrame, least: int, key: str) -> DataFrame:
+    """The keys found in at least ``least`` different texts."""
+    return (lines.groupBy(key, "sketch").agg(F.lit(1).alias("one"))
+            .groupBy(key).agg(F.count("*").alias("texts"))
+            .where(F.col("texts") >= least).select(key))
 
 
 def recurring_patterns(texts: DataFrame, lines: DataFrame, least: int) -> DataFrame:
     """The patterns, by their hash, of all lines whose template recurs."""
-    leaves = stored(lines.groupBy("leaf", "sketch").agg(F.lit(1).alias("one"))
-                    .groupBy("leaf").agg(F.count("*").alias("texts"))
-                    .where(F.col("texts") >= least).select("leaf"), "busy-leaves")
-    busy = stored(_lines(texts, True).join(leaves, "leaf"), "busy-lines")
+    sketches = stored(text_sketches(lines, least), "text-sketches")
+    leaves = stored(_recurring(lines.where(F.col("size") >= LEAST_TOKENS).join(
+        sketches, "doc_id"), least, "leaf"), "busy-leaves")
+    busy = stored(_lines(texts, True).join(leaves, "leaf").join(sketches, "doc_id"), "busy-lines")
     patterns = busy.groupBy("leaf", "pattern").agg(
         F.first("tokens").alias("tokens"), F.count("*").alias("n"))
     tokens = patterns.select("leaf", "pattern", "n", F.posexplode("tokens").alias("at", "token"))
