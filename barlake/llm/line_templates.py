@@ -2,9 +2,10 @@
 
 Lines are parsed by a tree of fixed depth: the first level is the number of
 tokens, the next ones the leading tokens.  In a leaf, tokens with a digit and
-tokens that few documents have at their place are fields of a template; the
-others are constant.  A template recurs if it is found in enough different texts.
-All copies of a text count once, so their lines aren't taken for boilerplate.
+tokens that few documents have at their place, or far fewer than have most other
+tokens of the line, are fields of a template; the others are constant.  A
+template recurs if it is found in enough different texts.  All copies of a text
+count once, so their lines aren't taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ DIGIT = re.compile(r"\d")
 DEPTH, LEAST_TOKENS = 3, 4
 #: Share of constant tokens in a template.
 CONSTANT = 0.7
+#: A constant token is in at least this share of the documents that have the line's other constants.
+COMMON = 0.25
 #: A text that shares lines with many others is no copy if this share of its words is in other lines.
 OWN = 0.1
 #: Words at each end by which a line of twice as many is known again after changes between them.
@@ -115,15 +118,19 @@ def recurring_patterns(texts: DataFrame, lines: DataFrame, least: int) -> DataFr
     patterns = busy.groupBy("leaf", "pattern").agg(
         F.first("tokens").alias("tokens"), F.count("*").alias("n"))
     tokens = patterns.select("leaf", "pattern", "n", F.posexplode("tokens").alias("at", "token"))
-    constant = tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("docs")) \
-        .where((F.col("docs") >= least) & (F.col("token") != FIELD)) \
-        .select("leaf", "at", "token", F.lit(True).alias("constant"))
-    templates = (tokens.join(constant, ["leaf", "at", "token"], "left")
+    common = tokens.where(F.col("token") != FIELD).groupBy("leaf", "at", "token") \
+        .agg(F.sum("n").alias("docs")).where(F.col("docs") >= least)
+    rank = F.ceil(CONSTANT * F.col("size")).cast("int")
+    templates = (tokens.join(common, ["leaf", "at", "token"], "left")
                  .groupBy("leaf", "pattern").agg(
-                     F.sort_array(F.collect_list(F.when(F.col("constant"), F.struct("at", "token"))))
-                     .alias("template"), F.count("*").alias("size"))
-                 .where(F.size("template") >= CONSTANT * F.col("size"))
-                 .select("pattern", F.xxhash64("leaf", "template").alias("template")))
+                     F.sort_array(F.collect_list(F.when(
+                         F.col("docs").isNotNull(), F.struct("at", "token", "docs")))).alias("found"),
+                     F.count("*").alias("size"))
+                 .where(F.size("found") >= rank)
+                 .withColumn("level", F.get(F.sort_array("found.docs", asc=False), rank - 1))
+                 .select("pattern", F.xxhash64("leaf", F.transform(
+                     F.filter("found", lambda x: x["docs"] >= COMMON * F.col("level")),
+                     lambda x: F.struct(x["at"], x["token"]))).alias("template")))
     templates = stored(templates, "line-templates")
     found = busy.select("pattern", "sketch").join(templates, "pattern")
     return templates.join(_recurring(found, least, "template"), "template").select("pattern")
