@@ -22,7 +22,7 @@ FIELD = "<*>"
 DIGIT = re.compile(r"\d")
 
 #: Leading tokens that lead to a leaf, and the fewest tokens of a line that has a template.
-DEPTH, LEAST_TOKENS = 3, 4
+DEPTH, LEAST_TOKENS = 3, 2
 #: Share of constant tokens in a template.
 CONSTANT = 0.7
 #: A constant token is in at least this share of the documents that have the line's other constants.
@@ -141,8 +141,8 @@ def drop_recurring_lines(docs: DataFrame, least: int = 10, id_col: str = "doc_id
     """One row (doc_id, n_lines, n_dropped, text) per row of ``docs``.
 
     Lines go whose template recurs in at least ``least`` different texts.
-    Lines of fewer than four words always stay, and so do all documents, even
-    if no line is left.  A null text counts as empty.
+    Lines of a single word always stay, and so do all documents, even if no line
+    is left.  A null text counts as empty.
     """
     texts = texts_of(docs, id_col, text_col)
     lines = stored(_lines(texts, False), "lines")
