@@ -63,9 +63,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key from its first line through its last one, or through its base64 lines if the last
+#: one is missing.  Line ends may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info): [^\n\\]*+)*+"
+    r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{40,}+)*+"
+    r"(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\\[nr]|\z)))?+)")
 #: Formats that are secrets by their look alone.
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
@@ -132,7 +140,8 @@ def mask_secrets(docs: DataFrame, found: DataFrame, rules: tuple[Rule, ...] = RU
     """``docs`` with the secrets masked in the texts of documents that have findings."""
     hit = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_hit")).distinct()
     marked = docs.join(hit, docs["doc_id"] == hit["_hit"], "left")
-    for rule in rules:
+    # Private keys go first: a match of another rule within one would cut it in two.
+    for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
         marked = marked.withColumn("text", F.when(F.col("_hit").isNotNull(), rule.mask(
             F.col("text"))).otherwise(F.col("text")))
     return marked.select(docs.columns)
