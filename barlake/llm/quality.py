@@ -6,11 +6,13 @@ cutoff, the share of good texts above it is at most ``risk`` with the chosen
 confidence as long as the binomial chance of ``k`` or fewer among ``n`` is small
 enough at that share.  The confidence holds for all rules and languages
 together: each has an equal part of the allowed error.  A language with too few
-labelled texts for any such cutoff gets none.
+labelled texts for any such cutoff gets none, and a warning names it.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from barlake.session import stored
 #: Words in a window that counts as repeated within a text.
 WINDOW = 5
 
+#: Share of good texts that all rules together may reject.  Four rules in four languages then need
+#: 459 good labels a language; one hundredth would need 2,305.
+RISK = 0.05
+
 #: Measures that grow with junk, in thousandths.
 MEASURES = {
     "symbols": "1000 * n_symbols / greatest(word_chars, 1)",
@@ -92,7 +98,7 @@ def allowed_rejections(n: Column, share: float, error: Column) -> Column:
     return F.when(k >= 0, k)
 
 
-def cutoffs(good: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
+def cutoffs(good: DataFrame, risk: float = RISK, error: float = 0.05) -> DataFrame:
     """Rows (stratum, cutoffs): a map from measure to cutoff, from measured good texts.
 
     In every stratum all rules together reject more than ``risk`` of good texts
@@ -117,7 +123,13 @@ def cutoffs(good: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFra
                 F.struct("rule", "cutoff"))).alias("cutoffs")))
 
 
-def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05,
+def without_cutoffs(measured: DataFrame, found: DataFrame) -> list[str]:
+    """The strata of measured texts that have no cutoff, so that only the base rules hold there."""
+    return sorted(r.stratum for r in measured.select("stratum").distinct()
+                  .join(found, "stratum", "left_anti").collect())
+
+
+def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = 0.05,
           **columns: str) -> DataFrame:
     """The measures of every document with ``base_failed`` and ``kept``.
 
@@ -131,6 +143,9 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float =
     good = labels.where("quality = 1").select("doc_id").distinct()
     found = stored(cutoffs(measured.where("NOT base_failed").join(good, "doc_id"), risk, error),
                    "quality-cutoffs")
+    if missing := without_cutoffs(measured, found):
+        logging.getLogger(__name__).warning(
+            "too few good labels for quality cutoffs in: %s", ", ".join(map(repr, missing)))
     within = [F.coalesce(F.floor(F.expr(how)) <= F.col("cutoffs")[name], F.lit(True))
               for name, how in MEASURES.items()]
     kept = ~F.col("base_failed")
