@@ -25,8 +25,9 @@ ASCII_SPACE = "\t\n\x0b\x0c\r "
 #: Kinds of bytes, by which texts are cut.
 SPACE, LETTER, MARK = 1, 2, 3
 
-#: Pieces, and words, that a worker remembers before it starts afresh.
-PIECES_KEPT = 800_000
+#: Pieces, and words, that a worker remembers before it starts afresh, and the longest of them in
+#: characters: 90 MB at most, and 70 MB of common text.
+PIECES_KEPT, LONGEST_KEPT = 150_000, 64
 
 #: Bytes of text whose pieces are looked up together.
 SLICE_BYTES = 8_000_000
@@ -93,13 +94,16 @@ class Pieces(dict):
             ids = self.words.get(word)
             if ids is None:
                 symbols = word if word.isascii() and word[0] != " " else word.translate(self.symbols)
-                ids = self.words[word] = packed(self.word_ids(symbols))
+                ids = packed(self.word_ids(symbols))
+                if len(word) <= LONGEST_KEPT:
+                    self.words[word] = ids
             ids = before + ids + (self[marks] if marks else b"")
         elif piece[-1].isspace() and piece[-1] not in ASCII_SPACE:
             ids = None
         else:
             ids = packed(self.text_ids(piece))
-        self[piece] = ids
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
