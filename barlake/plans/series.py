@@ -103,9 +103,12 @@ def daily_panel(spark: SparkSession, root: str, target: str = PANEL_TARGET,
     return ser.daily_panel(bars_daily(spark, root), target, predictors, start, end)
 
 
-def coin_panels(spark: SparkSession, root: str, panels: dict | None = None) -> DataFrame:
+def coin_panels(spark: SparkSession, root: str, panels: dict | None = None,
+                newest: bool = False) -> DataFrame:
     """Model panels of several coins: the next close beside the filled closes of predictors.
 
+    A coin's newest bar has no next close; it is left out unless ``newest`` is set.
+
     ``panels`` maps a coin to its predictors.  Quotes are taken at the coin's
     own times and filled forward, then backward, which uses later quotes.
     """
@@ -126,7 +129,7 @@ def coin_panels(spark: SparkSession, root: str, panels: dict | None = None) -> D
     filled = ser.fill_gaps(rows, names, "forward_backward", keys=["target"])
     return (filled.withColumns({"label": F.lead("close").over(w),
                                 "_next": F.lead("datetime").over(w)})
-            .where("_next IS NOT NULL").select("target", "datetime", "close", "label", *names))
+            .where(F.col("_next").isNotNull() | newest).select("target", "datetime", "close", "label", *names))
 
 
 def cadence_report(spark: SparkSession, root: str) -> DataFrame:

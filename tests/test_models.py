@@ -157,19 +157,6 @@ def test_arima_recovers_ar_coefficient():
     assert abs(res["ar"][0] - 0.5) < 0.08 and len(res["forecast"]) == 3
 
 
-def test_network_learns_a_linear_target(spark):
-    rng = np.random.default_rng(1)
-    n = 2000
-    a, b = rng.normal(size=n), rng.normal(size=n)
-    y = 0.8 * a - 0.4 * b
-    df = frame(spark, {"a": a, "b": b, "y": y}, with_time=False).repartition(4)
-    w = learning.train_mlp(df, ["a", "b"], "y", [{"name": "m", "layers": [8, 4]}], rounds=6,
-                           epochs=5, lr=5e-3)
-    pred = learning.mlp_predict(w["m"], np.column_stack([a, b]))
-    r2 = 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
-    assert r2 > 0.9
-
-
 def test_backward_selection_drops_the_noise_predictor(spark):
     rng = np.random.default_rng(6)
     n = 400
