@@ -82,29 +82,37 @@ def forecast_direction_signals(forecasts: DataFrame, col: str = "prediction",
             .drop("_prev", "_rn"))
 
 
-def stop_take_path(pred: np.ndarray, stop: float, take: float, state=None):
-    """Scan of the stop/take rule over one series in time order.
+def stop_take_steps(pred: np.ndarray, stop: float, take: float, state=None) -> list[tuple]:
+    """The stop/take rule over one series in time order.
 
-    ``state`` is ``(open, entry, previous prediction)``; the function returns
-    the signals and the state after the last row, so a stream can resume.
+    ``state`` is ``(open, entry, previous prediction)`` before the first row.
+    For every row there is the signal and the state after it, so that a scan
+    can resume at any row.
     """
     is_open, entry, prev = state if state is not None else (False, np.nan, np.nan)
-    out = np.zeros(len(pred), dtype="int32")
-    for i, v in enumerate(pred):
-        if v is None or np.isnan(v):
-            out[i] = 0
-            continue
-        if np.isnan(prev):
-            out[i] = 0
-        elif not is_open:
-            if v > prev:
-                is_open, entry, out[i] = True, prev, 1
-        elif prev <= entry * (1 - stop) or prev >= entry * (1 + take):
-            is_open, entry, out[i] = False, np.nan, 0
-        else:
-            out[i] = 1
-        prev = v
-    return out, (is_open, entry, prev)
+    found = []
+    for v in pred:
+        signal = 0
+        if v is not None and not np.isnan(v):
+            if np.isnan(prev):
+                pass
+            elif not is_open:
+                if v > prev:
+                    is_open, entry, signal = True, prev, 1
+            elif prev <= entry * (1 - stop) or prev >= entry * (1 + take):
+                is_open, entry = False, np.nan
+            else:
+                signal = 1
+            prev = v
+        found.append((signal, is_open, entry, prev))
+    return found
+
+
+def stop_take_path(pred: np.ndarray, stop: float, take: float, state=None):
+    """The signals of a series, and the state after its last row."""
+    found = stop_take_steps(pred, stop, take, state)
+    last = found[-1][1:] if found else state if state is not None else (False, np.nan, np.nan)
+    return np.array([x[0] for x in found], dtype="int32"), last
 
 
 def stop_take_signals(forecasts: DataFrame, col: str = "prediction", stop: float = 0.05,

@@ -1,25 +1,22 @@
 """Structured Streaming forms of three batch jobs.
 
-* :func:`trade_bars_stream` keeps 15-minute trade bars current from the trade
-  feed with a lateness limit and trade-id de-duplication across micro-batches.
-* :func:`promote_stream` promotes text bronze to silver as files land,
-  upserting by bar.
-* :func:`stop_take_stream` keeps stop/take signals current per series,
-  holding each series' position in the state store.
+* :func:`trade_bars_stream` builds 15-minute trade bars from the trade feed with
+  a lateness limit; a bar is written once, when it is final.
+* :func:`promote_stream` promotes text bronze as files land and upserts silver
+  by bar after every micro-batch.
+* :func:`stop_take_stream` keeps stop/take signals current per series, and
+  recomputes them from the earliest bar that came late or was corrected.
 
 Each job reads its source with the file stream source and runs with
 ``trigger(availableNow=True)``: everything available is processed, then the
-query stops.  Progress lives in a checkpoint under the shared folder named
-by ``spark.checkpoint.dir``, so a restart resumes without losing or
-repeating input.  Micro-batch outputs are written by ``foreachBatch`` into a
-folder per batch id (overwritten on retry, so each batch lands exactly once)
-and the current result is the latest version of every key.
+query stops.  Progress lives under the shared folder named by
+``spark.checkpoint.dir``, by the source's path, so a later run takes up new files
+only and a restart neither loses nor repeats input.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 import numpy as np
 import pandas as pd
@@ -27,66 +24,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.operators.bars import pick_one
+from barlake.functions.columns import silver_parts
 from barlake.operators import lake
-from barlake.operators.strategies import stop_take_path
+from barlake.operators.bars import pick_one
+from barlake.operators.strategies import stop_take_steps
 from barlake.schemas import BRONZE_TEXT, SILVER, SILVER_COLUMNS, TRADE_TICKS
-from barlake.session import checkpoint_dir, path_exists
+from barlake.session import checkpoint_dir, free, path_exists, stored
 from barlake.sources.tables import read_table, table_path
+from barlake.sources.versions import read_current, replace_folders
 
+#: Most input of a micro-batch, so that a long backlog is worked off in steps.
+BATCH_BYTES = 200 << 30
 
-def state_root(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for a stream's checkpoint and output under the shared checkpoint dir.
 
-    A cluster must name that folder in ``spark.checkpoint.dir``.
-    """
-    base = checkpoint_dir(spark)
-    # The state belongs to one source folder; a local source also contributes
-    # its files' modification times, so replaced input starts a fresh stream.
-    ident = source
-    if os.path.isdir(source):
-        ident += "|" + "|".join(f"{n}:{os.path.getmtime(os.path.join(source, n))}"
-                                for n in sorted(os.listdir(source)))
-    tag = hashlib.sha1(ident.encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/barlake-streams/{job}/{tag}"
+def state_root(spark: SparkSession, job: str, source: str) -> str:
+    """Folder for a stream's progress and output, by its source's path."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/barlake-streams/{job}/{tag}"
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema,
                   files_per_batch: int | None = None) -> DataFrame:
-    """New files of one table as a stream, be it a single file or a folder of part files.
-
-    All files at hand form one micro-batch, unless ``files_per_batch`` limits
-    it; then files must land in time order.
-    """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """New files of one table as a stream, be it a single file or a folder of part files."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     # A stream takes a single file only from a pattern; this one matches the table alone.
-    return reader.parquet(table_path(root, name)[:-1] + "[t]")
-
+    return spark.readStream.schema(schema).option(*limit).parquet(table_path(root, name)[:-1] + "[t]")
 
-def _versioned_sink(out: str):
-    """foreachBatch writer: each batch overwrites its own ``batch=<id>`` folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
-    return write
 
+def _run(writer, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
 
-
-def _latest_versions(spark: SparkSession, out: str, key, schema: str) -> DataFrame:
-    if not path_exists(spark, out):  # no batch had anything to write
+def final_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The bars that :func:`trade_bars_stream` has written so far."""
+    out = f"{state_root(spark, 'trade_bars', root)}/bars"
+    schema = ("symbol string, datetime timestamp, open double, high double, low double, "
+              "close double, volume double, trades long")
+    if not path_exists(spark, f"{out}/_spark_metadata"):
         return spark.createDataFrame([], schema)
-    versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
-    return pick_one(versions.drop("batch"), list(key), ["_batch"]).drop("_batch")
-
-
-TRADE_BAR_SCHEMA = ("symbol string, datetime timestamp, open double, high double, low double, "
-                    "close double, volume double, trades long")
+    return spark.read.schema(schema).parquet(out)
 
 
 def trade_bars_stream(spark: SparkSession, root: str, lateness_seconds: int = 3600,
@@ -96,123 +72,137 @@ def trade_bars_stream(spark: SparkSession, root: str, lateness_seconds: int = 36
 
     A trade counts only if it arrives (``received_at``) before its bucket's
     end plus the lateness limit; copies of a trade count once even across
-    micro-batches (``dropDuplicatesWithinWatermark``).  The aggregation is
-    updated per micro-batch and the returned frame holds the current bars.
+    micro-batches.  Files must land in order of arrival.
 
     The watermark trails the latest trade time by the lateness limit and one
-    bucket: a trade that is on time can't be behind it, and a bucket that it
-    has passed is final, so its state goes.
+    bucket: a trade that is on time can't be behind it.  A bucket that it has
+    passed is final and is written, once.  The buckets after the last final one
+    are still open; the returned rows have them as they stand.
     """
-    state = state_root(spark, "trade_bars", root)
-    ticks = (_table_stream(spark, root, "trade_ticks", TRADE_TICKS, files_per_batch)
-             .withColumn("price", F.when(~F.isnan("price"), F.col("price")))
-             .filter(F.col("price").isNotNull()))
     secs = F.unix_seconds("time")
     bucket = F.timestamp_seconds(secs - F.pmod(secs, F.lit(interval_seconds)))
-    deadline = bucket + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
-                                           F.lit(interval_seconds + lateness_seconds))
-    counted = (ticks.withColumn("datetime", bucket)
-               .filter(F.col("received_at") < deadline)
-               .withWatermark("time", f"{lateness_seconds + interval_seconds} seconds")
-               .dropDuplicatesWithinWatermark(["symbol", "trade_id"]))
-    order = F.struct("time", "trade_id")
-    bars = (counted.groupBy("symbol", F.window("time", f"{interval_seconds} seconds"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
-            .withColumn("datetime", F.col("window.start")).drop("window"))
-    _run(bars.writeStream.outputMode("update").foreachBatch(_versioned_sink(f"{state}/out")),
+    delay = interval_seconds + lateness_seconds
+
+    def counted(ticks: DataFrame) -> DataFrame:
+        return ticks.where(F.col("price").isNotNull() & ~F.isnan("price")) \
+            .where(F.col("received_at") < bucket + F.make_dt_interval(secs=F.lit(delay)))
+
+    def bars(trades: DataFrame) -> DataFrame:
+        order = F.struct("time", "trade_id")
+        return trades.groupBy("symbol", F.window("time", f"{interval_seconds} seconds")).agg(
+            F.min_by("price", order).alias("open"), F.max("price").alias("high"),
+            F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+            F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades")).select(
+            "symbol", F.col("window.start").alias("datetime"), "open", "high", "low", "close",
+            "volume", "trades")
+
+    state = state_root(spark, "trade_bars", root)
+    stream = counted(_table_stream(spark, root, "trade_ticks", TRADE_TICKS, files_per_batch)) \
+        .withWatermark("time", f"{delay} seconds").dropDuplicatesWithinWatermark(["symbol", "trade_id"])
+    _run(bars(stream).writeStream.outputMode("append").format("parquet").option("path", f"{state}/bars"),
          f"{state}/checkpoint")
-    return _latest_versions(spark, f"{state}/out", ["symbol", "datetime"], TRADE_BAR_SCHEMA)
+    final = final_trade_bars(spark, root)
+    ticks, last = read_table(spark, root, "trade_ticks"), final.agg(F.max("datetime")).first()[0]
+    if last is not None:
+        ticks = ticks.where(F.col("time") >= F.lit(last) + F.make_dt_interval(secs=F.lit(interval_seconds)))
+    return final.unionByName(bars(pick_one(counted(ticks), ["symbol", "trade_id"], ["received_at"], False)))
 
 
-def promote_stream(spark: SparkSession, root: str, audit_date=None) -> DataFrame:
+def promote_stream(spark: SparkSession, root: str, audit_date=None,
+                   silver_path: str | None = None) -> DataFrame:
     """Text-bronze promotion run continuously: each new bronze file is promoted and
     upserted into silver by (symbol, base_currency, frequency, datetime).
 
     The winner per bar is the greatest load date, then the larger close, then
     the larger high, whichever micro-batch each copy arrived in.  Bars at or
     before the series' silver mark or already in silver_bars are left out.
+    After every micro-batch the table at ``silver_path`` holds the winners; only
+    its folders of symbols and years with new bars are written anew.
     """
     state = state_root(spark, "promote", root)
-    coverage = read_table(spark, root, "coverage_marks")
+    path = silver_path or f"{state}/silver"
+    marks = lake.series_marks(read_table(spark, root, "coverage_marks"), "silver")
     silver = read_table(spark, root, "silver_bars")
-    if audit_date is None:
-        audit = read_table(spark, root, "bronze_quotes").agg(F.max("load_date")).first()[0]
-    else:
-        audit = audit_date
-    out = f"{state}/out"
+    audit = audit_date or read_table(spark, root, "bronze_quotes").agg(F.max("load_date")).first()[0]
+    schema = T.StructType([*SILVER, T.StructField("load_date", T.DateType())])
+    key = ["symbol", "base_currency", "frequency", "datetime"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = lake.normalize_text_bars(batch).select(
-            "symbol", "base_currency", "type", "frequency", "datetime", "open", "high", "low",
-            "close", "volume", "trades", "load_date")
-        fresh = lake.newer_than(rows, lake.series_marks(coverage, "silver"),
-                                ["symbol", "frequency"])
+        session = batch.sparkSession
+        fresh = lake.newer_than(lake.normalize_text_bars(batch), marks, ["symbol", "frequency"])
         fresh = lake.not_in_silver(fresh, silver)
-        (fresh.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
-
-    stream = _table_stream(spark, root, "bronze_quotes", BRONZE_TEXT)
-    _run(stream.writeStream.foreachBatch(upsert), f"{state}/checkpoint")
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], SILVER)
-    versions = spark.read.option("basePath", out).parquet(f"{out}/batch=*").drop("batch")
-    best = pick_one(versions.drop("_batch"), ["symbol", "base_currency", "frequency", "datetime"],
-                    ["load_date", "close", "high", "low", "open", "volume"]).drop("load_date")
-    return lake.to_silver(best, F.lit(audit).cast("date")).select(*SILVER_COLUMNS)
+        loads = pick_one(fresh.select(*key, "type", "open", "high", "low", "close", "volume", "trades",
+                                      "load_date"), key, ["load_date", "close", "high", "low", "open", "volume"])
+        new = stored(lake.to_silver(loads, F.lit(audit).cast("date")).join(
+            loads.select(*key, "load_date"), key).select(schema.names), "promoted-bars")
+        folders = new.select("symbol", "year").distinct()
+        if not new.isEmpty():
+            old = read_current(session, path, schema).join(folders, ["symbol", "year"], "left_semi")
+            replace_folders(session, path, pick_one(
+                new.unionByName(old.select(schema.names)), key,
+                ["load_date", "close", "high", "low", "open", "volume"]), ["symbol", "year"])
+        free(new)
+
+    _run(_table_stream(spark, root, "bronze_quotes", BRONZE_TEXT).writeStream.foreachBatch(upsert),
+         f"{state}/checkpoint")
+    return read_current(spark, path, schema).select(*SILVER_COLUMNS)
 
 
-STOP_TAKE_STATE = T.StructType([
-    T.StructField("is_open", T.BooleanType()), T.StructField("entry", T.DoubleType()),
-    T.StructField("prev", T.DoubleType()), T.StructField("last_time", T.TimestampType())])
-STOP_TAKE_OUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("datetime", T.TimestampType()),
-    T.StructField("prediction", T.DoubleType()), T.StructField("signal", T.IntegerType())])
+SIGNALS = ("symbol string, datetime timestamp, prediction double, audit_time date, signal int, "
+           "is_open boolean, entry double, previous double, year int")
 
 
 def stop_take_stream(spark: SparkSession, root: str, stop: float = 0.05,
                      take: float = 0.10) -> DataFrame:
     """Stop/take signals kept current per series as 15-minute bars stream in.
 
-    The position (open, entry, previous prediction, last time) is held in the
-    state store per symbol.  Rows of a micro-batch are sorted by time; rows not
-    newer than the state's last time are ignored, so a replayed or late bar
-    never rewrites a position.  The stand-in prediction is the close.
+    Every signal is kept with the position after it.  New bars go on from the
+    last position of their series.  A bar that comes late or corrects an earlier
+    one changes what follows: signals are computed anew from there on, so they
+    always equal those of the batch job.  The stand-in prediction is the close.
     """
     state = state_root(spark, "stop_take", root)
-    bars = (_table_stream(spark, root, "silver_bars", SILVER)
-            .filter(F.col("frequency") == "15min")
-            .select("symbol", "datetime", F.col("close").alias("prediction"), "audit_time"))
-
-    def step(key, batches, gstate):
-        pdf = pd.concat(list(batches)) if batches is not None else pd.DataFrame()
-        if gstate.exists:
-            is_open, entry, prev, last = gstate.get
-            entry = np.nan if entry is None else entry
-            prev = np.nan if prev is None else prev
-        else:
-            is_open, entry, prev, last = False, np.nan, np.nan, None
-        if len(pdf):
-            # One row per bar: the latest promotion, then the larger close.
-            pdf = (pdf.sort_values(["datetime", "audit_time", "prediction"])
-                   .drop_duplicates(["datetime"], keep="last"))
-            if last is not None:
-                pdf = pdf[pdf["datetime"] > pd.Timestamp(last)]
-        if len(pdf):
-            sig, (is_open, entry, prev) = stop_take_path(
-                pdf["prediction"].to_numpy(dtype="float64", na_value=np.nan), stop, take,
-                (is_open, entry, prev))
-            last = pdf["datetime"].max()
-            gstate.update((bool(is_open), None if np.isnan(entry) else float(entry),
-                           None if np.isnan(prev) else float(prev), last))
-            yield pd.DataFrame({"symbol": key[0], "datetime": pdf["datetime"].to_numpy(),
-                                "prediction": pdf["prediction"].to_numpy(),
-                                "signal": sig.astype("int32")})
-
-    signals = bars.groupBy("symbol").applyInPandasWithState(
-        step, STOP_TAKE_OUT, STOP_TAKE_STATE, "append", "NoTimeout")
-    _run(signals.writeStream.outputMode("append").foreachBatch(_versioned_sink(f"{state}/out")),
+    key = ["symbol", "datetime"]
+    schema = T._parse_datatype_string(SIGNALS)
+    bar = [*key, "prediction", "audit_time"]
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("datetime")
+        first = pdf.iloc[0]
+        before = (bool(first["was_open"]), first["old_entry"], first["old_previous"]) \
+            if pd.notna(first["was_open"]) else None
+        steps = stop_take_steps(pdf["prediction"].to_numpy("float64", na_value=np.nan), stop, take, before)
+        pdf[["signal", "is_open", "entry", "previous"]] = pd.DataFrame(steps, index=pdf.index)
+        return pdf[schema.names]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        held = read_current(session, f"{state}/signals", schema)
+        new = pick_one(batch.where("frequency = '15min'").select(
+            *key, F.col("close").alias("prediction"), "audit_time"), key, ["audit_time", "prediction"])
+        version = F.struct("audit_time", "prediction")
+        known = held.select(*key, version.alias("known"))
+        changed = stored(new.join(known, key, "left").where(
+            F.col("known").isNull() | (version > F.col("known"))).select(bar), "changed-bars")
+        if not changed.isEmpty():
+            since = changed.groupBy("symbol").agg(F.min("datetime").alias("since"))
+            own = held.join(since, "symbol")
+            last = own.where("datetime < since").groupBy("symbol").agg(F.max_by(
+                F.struct("is_open", "entry", "previous"), "datetime").alias("last"))
+            later = pick_one(own.where("datetime >= since").select(bar).unionByName(changed), key,
+                             ["audit_time", "prediction"])
+            anew = later.join(last, "symbol", "left").select(
+                *bar, silver_parts("datetime")["year"].alias("year"), F.col("last.is_open").alias("was_open"),
+                F.col("last.entry").alias("old_entry"), F.col("last.previous").alias("old_previous")) \
+                .groupBy("symbol").applyInPandas(scan, schema)
+            anew = stored(anew, "changed-signals")
+            kept = own.where("datetime < since").join(
+                anew.select("symbol", "year").distinct(), ["symbol", "year"], "left_semi")
+            replace_folders(session, f"{state}/signals", anew.unionByName(kept.select(schema.names)),
+                            ["symbol", "year"])
+            free(anew)
+        free(changed)
+
+    _run(_table_stream(spark, root, "silver_bars", SILVER).writeStream.foreachBatch(upsert),
          f"{state}/checkpoint")
-    return _latest_versions(spark, f"{state}/out", ["symbol", "datetime"],
-                            "symbol string, datetime timestamp, prediction double, signal int")
+    return read_current(spark, f"{state}/signals", schema).select(*key, "prediction", "signal")
