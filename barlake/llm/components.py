@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.session import stored
+from barlake.session import free, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         if new.count() == edges.count() and new.join(edges, ["node", "to"], "left_anti").isEmpty():
             return new.select("node", F.col("to").alias("component")).unionByName(
                 new.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
+        free(edges)
         edges = new
 
 

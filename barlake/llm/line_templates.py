@@ -91,7 +91,9 @@ def text_sketches(lines: DataFrame, least: int) -> DataFrame:
     text, not one that further documents have too.
     """
     keys = lines.select("doc_id", "pattern", "size", F.explode("keys").alias("key"))
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # Stored, it is small enough to broadcast, or lets the join split lines that very many texts have.
+    common = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least),
+                    "frequent-lines")
     by_line = keys.join(common, "key", "left").repartition("doc_id") \
         .groupBy("doc_id", "pattern").agg(
             F.first("size").alias("size"), F.min(F.when(F.col("n").isNotNull(), F.struct("n", "key")))

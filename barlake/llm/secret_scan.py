@@ -137,13 +137,21 @@ def scan(versions: DataFrame, ledger: str | None = None, **options) -> DataFrame
 
 
 def mask_secrets(docs: DataFrame, found: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the secrets masked in the texts of documents that have findings."""
-    hit = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_hit")).distinct()
-    marked = docs.join(hit, docs["doc_id"] == hit["_hit"], "left")
+    """``docs`` with the secrets masked in the texts of documents that have findings.
+
+    A finding counts for all rows with its doc_id, null included.
+    """
+    mark = "has_secrets"
+    while mark in docs.columns:
+        mark += "_"
+    hit = found.where(F.size("found") > 0).select(F.col("doc_id").alias("hit_id")).distinct() \
+        .withColumn(mark, F.lit(True))
+    marked = docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left").select(
+        *[docs[c] for c in docs.columns], mark)
     # Private keys go first: a match of another rule within one would cut it in two.
     for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
-        marked = marked.withColumn("text", F.when(F.col("_hit").isNotNull(), rule.mask(
-            F.col("text"))).otherwise(F.col("text")))
+        marked = marked.withColumn("text", F.when(F.col(mark), rule.mask(F.col("text")))
+                                   .otherwise(F.col("text")))
     return marked.select(docs.columns)
 
 

@@ -25,12 +25,12 @@ ASCII_SPACE = "\t\n\x0b\x0c\r "
 #: Kinds of bytes, by which texts are cut.
 SPACE, LETTER, MARK = 1, 2, 3
 
-#: Pieces, and words, that a worker remembers before it starts afresh, and the longest of them in
-#: characters: 90 MB at most, and 70 MB of common text.
-PIECES_KEPT, LONGEST_KEPT = 150_000, 64
+#: Words, and pieces around them, that a worker remembers before it starts afresh, and the longest
+#: of them in characters: 90 MB at most, and 60 MB of common text.
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 200_000, 50_000, 64
 
 #: Bytes of text whose pieces are looked up together.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 BATCH_ROWS = 4096
 
 #: A word of plain letters, perhaps after white space and before marks other than an apostrophe.
@@ -116,6 +116,7 @@ class Pieces(dict):
             end = max(at + 1, int(sizes.searchsorted(before + SLICE_BYTES, "right")))
             parts.append(self._encode_slice(texts.slice(at, end - at)))
             at = end
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
@@ -124,7 +125,7 @@ class Pieces(dict):
 
         if len(self) > PIECES_KEPT:
             self.clear()
-        if len(self.words) > PIECES_KEPT:
+        if len(self.words) > WORDS_KEPT:
             self.words.clear()
         offsets = np.frombuffer(texts.buffers()[1], "<i4")[texts.offset:][: len(texts) + 1]
         ends = offsets - offsets[0]

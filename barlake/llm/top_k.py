@@ -90,14 +90,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
 
     Scores are inner products of the vectors as given, in double precision;
     those of whole numbers are exact below 2 ** 53.  Null vectors and vectors
-    with null or non-finite components take no part, and a missing last
-    component counts as zero.  A repeated id is a candidate as often as it
+    with null or non-finite components take no part, nor do those without an
+    id, and a missing last component counts as zero.  A repeated id is a candidate as often as it
     comes, but never for a query of the same id.
     """
     good = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
                           F.col(vector_col).cast("array<double>").alias("vector"),
-                          F.coalesce(is_query, F.lit(False)).alias("asks")).where(good)
+                          F.coalesce(is_query, F.lit(False)).alias("asks")) \
+        .where(good & F.col("id").isNotNull())
     candidates = stored(blocks(rows.select("id", "vector")), "candidate-blocks")
     queries = stored(blocks(rows.where("asks").select("id", "vector")), "query-blocks")
     shards = 1 + candidates.count() // SHARD_BLOCKS
