@@ -21,11 +21,27 @@ from barlake.llm.simhash import near_duplicates
 from barlake.session import stored
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for every row, by which the stages tell documents apart.
+
+    Rows without a doc_id, and those that share one, get a negative one from all
+    their values.  Of such rows that are equal throughout one stays.
+    """
+    odd = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+                 .select(F.col("doc_id").alias("odd_id"), F.lit(True).alias("is_odd")), "odd-ids")
+    if odd.isEmpty():
+        return docs
+    marked = docs.join(odd, docs["doc_id"].eqNullSafe(odd["odd_id"]), "left")
+    own = F.least(F.xxhash64(*docs.columns), -1 - F.xxhash64(*docs.columns))
+    return marked.where("is_odd IS NULL").select(docs.columns).unionByName(
+        marked.where("is_odd").withColumn("doc_id", own).select(docs.columns).dropDuplicates(["doc_id"]))
+
+
 def _quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; of rows with the same doc_id one stays."""
+    """Documents that pass the quality rules."""
+    docs = with_own_ids(docs)
     judged = judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti") \
-        .dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def _line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
