@@ -26,11 +26,11 @@ ASCII_SPACE = "\t\n\x0b\x0c\r "
 SPACE, LETTER, MARK = 1, 2, 3
 
 #: Words, and pieces around them, that a worker remembers before it starts afresh, and the longest
-#: of them in characters: 90 MB at most, and 60 MB of common text.
-WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 200_000, 50_000, 64
+#: of them in characters: about 130 MB of common text.
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 300_000, 250_000, 64
 
 #: Bytes of text whose pieces are looked up together.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 4_000_000
 BATCH_ROWS = 4096
 
 #: A word of plain letters, perhaps after white space and before marks other than an apostrophe.
