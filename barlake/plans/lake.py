@@ -404,12 +404,17 @@ def _one_symbol(bars: DataFrame, marks: DataFrame, table: str, symbol: str, from
     call = bars.sparkSession.createDataFrame(
         [(0, table, symbol, from_year, to_year)],
         "request_id long, table_name string, symbol string, from_year int, to_year int")
-    status, first, last = lake.resolve_requests(call, marks).agg(
-        F.min("status"), F.min("from_year"), F.max("to_year")).first()
+    ranges = lake.resolve_requests(call, marks)
+    status, first, last = ranges.agg(F.min("status"), F.min("from_year"), F.max("to_year")).first()
     if status != "ok":
         raise ValueError(f"{status}: {table}, {symbol}, {from_year} to {to_year}")
     found = bars.where(F.col("year").between(first, last))
-    return found if symbol == "ALL_SYMBOLS" else found.where(F.col("symbol") == symbol)
+    if symbol != "ALL_SYMBOLS":
+        return found.where(F.col("symbol") == symbol)
+    # Every symbol has years of its own in the catalog.
+    own = ranges.select(F.col("symbol").alias("_own"), "from_year", "to_year")
+    return found.join(own, (F.col("symbol") == F.col("_own"))
+                      & F.col("year").between(F.col("from_year"), F.col("to_year")), "left_semi")
 
 
 def list_coverage(spark: SparkSession, root: str) -> DataFrame:

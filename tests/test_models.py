@@ -157,6 +157,13 @@ def test_arima_recovers_ar_coefficient():
     assert abs(res["ar"][0] - 0.5) < 0.08 and len(res["forecast"]) == 3
 
 
+def test_arima_forecasts_levels_for_every_order_of_differences():
+    t = np.arange(62.0)
+    for d, x in ((0, np.full(60, 5.0)), (1, 3 * t[:60]), (2, t[:60] ** 2)):
+        want = {0: [5, 5], 1: [180, 183], 2: [3600, 3721]}[d]
+        assert np.allclose(learning.arima_forecast(x, (0, d, 0), 2)["forecast"], want)
+
+
 def test_backward_selection_drops_the_noise_predictor(spark):
     rng = np.random.default_rng(6)
     n = 400

@@ -85,6 +85,20 @@ def test_strategy_run_tags_signals_and_takes_user_functions(spark, scratch_dir):
         backtests.run_strategies(spark, root).count()
 
 
+def test_all_symbols_are_read_over_the_years_of_each(spark, scratch_dir):
+    bars = spark.sql("SELECT symbol, year, 'cryptos' AS type FROM VALUES ('A'), ('B') AS s(symbol), "
+                     "VALUES (2021), (2022), (2023) AS y(year)")
+    bars.write.parquet(f"{scratch_dir}/silver_bars.parquet")
+    spark.sql("SELECT 'silver' AS stage, 'silver_t_cryptos' AS table_name, symbol, '15min' AS frequency, "
+              "make_timestamp(first, 1, 1, 0, 0, 0) AS init_datetime, "
+              "make_timestamp(last, 1, 1, 0, 0, 0) AS end_datetime "
+              "FROM VALUES ('A', 2021, 2022), ('B', 2022, 2023) AS m(symbol, first, last)") \
+        .write.parquet(f"{scratch_dir}/coverage_marks.parquet")
+    found = lake.read_symbol(spark, scratch_dir, "silver_t_cryptos", "ALL_SYMBOLS", 0, 9999)
+    assert sorted((r.symbol, r.year) for r in found.collect()) == [
+        ("A", 2021), ("A", 2022), ("B", 2022), ("B", 2023)]
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_trade_stream_reads_folders_of_part_files(spark, scratch_dir, files_per_batch):
     root = data_root("sf0.01")
