@@ -99,6 +99,21 @@ def decay_rows(alpha: float, passes: int = 1) -> int:
     return passes * (int(math.ceil(40.0 / -math.log(q))) + 1)
 
 
+def running_average(x: np.ndarray, alpha: float) -> np.ndarray:
+    """``e = alpha*x + (1-alpha)*e_prev`` from ``e = x`` on, for all rows at once.
+
+    Each step doubles the number of rows that a sum reaches back, until the
+    weight of what is further back is below double rounding.
+    """
+    e = alpha * x
+    e[:1] = x[:1]
+    reach, weight = 1, 1.0 - alpha
+    while reach < len(e) and weight > 1e-20:
+        e[reach:] += weight * e[:-reach]
+        reach, weight = 2 * reach, weight * weight
+    return e
+
+
 def ema_passes(x: np.ndarray, g: np.ndarray, alpha: float, span: int, passes: int):
     """Chained EMA passes over rows with consecutive global positions ``g``.
 
@@ -108,23 +123,15 @@ def ema_passes(x: np.ndarray, g: np.ndarray, alpha: float, span: int, passes: in
     (``g[0] > 0``) the leading rows are an overlap: each pass starts there
     from its own input and the error of that start decays geometrically.
     """
-    q = 1.0 - alpha
-    n = len(x)
     outs = []
-    cur = x
     for p in range(passes):
         start = p * (span - 1)
-        e = np.full(n, np.nan)
-        acc = math.nan
-        for i in range(n):
-            if g[i] < start:
-                continue
-            v = cur[i]
-            acc = v if math.isnan(acc) else alpha * v + q * acc
-            e[i] = acc
+        first = int(np.searchsorted(g, start))
+        e = np.full(len(x), np.nan)
+        e[first:] = running_average(x[first:], alpha)
         e[g < start + span - 1] = np.nan
         outs.append(e)
-        cur = e
+        x = e
     return outs
 
 

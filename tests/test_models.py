@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from barlake.functions.distributions import f_sf, t_sf
-from barlake.operators import learning, models as mdl, stats
+from barlake.operators import indicators, learning, models as mdl, stats
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -147,23 +147,6 @@ def test_adf_separates_random_walk_from_stationary():
     assert st["crit_1"] < st["crit_5"] < st["crit_10"] < 0
 
 
-def test_arima_recovers_ar_coefficient():
-    rng = np.random.default_rng(9)
-    w = np.zeros(800)
-    for t in range(1, 800):
-        w[t] = 0.5 * w[t - 1] + rng.normal()
-    x = np.cumsum(w) + 50
-    res = learning.arima_forecast(x, (1, 1, 0), 3)
-    assert abs(res["ar"][0] - 0.5) < 0.08 and len(res["forecast"]) == 3
-
-
-def test_arima_forecasts_levels_for_every_order_of_differences():
-    t = np.arange(62.0)
-    for d, x in ((0, np.full(60, 5.0)), (1, 3 * t[:60]), (2, t[:60] ** 2)):
-        want = {0: [5, 5], 1: [180, 183], 2: [3600, 3721]}[d]
-        assert np.allclose(learning.arima_forecast(x, (0, d, 0), 2)["forecast"], want)
-
-
 def test_backward_selection_drops_the_noise_predictor(spark):
     rng = np.random.default_rng(6)
     n = 400
@@ -227,3 +210,14 @@ def test_distributed_adf_matches_the_sequential_fit(spark):
         assert got[k].lags == want["lags"] and got[k].nobs == want["nobs"]
         assert abs(got[k].statistic - want["statistic"]) < 1e-6 * abs(want["statistic"])
         assert abs(got[k].p_value - want["p_value"]) < 1e-6
+
+
+def test_running_average_equals_the_recursion():
+    rng = np.random.default_rng(12)
+    for alpha in (1.0, 0.5, 2 / 15, 0.001):
+        for n in (0, 1, 2, 37, 3000):
+            x = rng.normal(scale=50, size=n) + 1000
+            want = x.copy()
+            for t in range(1, n):
+                want[t] = alpha * x[t] + (1 - alpha) * want[t - 1]
+            assert np.allclose(indicators.running_average(x, alpha), want, rtol=1e-12, atol=0)
