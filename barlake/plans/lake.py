@@ -236,6 +236,7 @@ def promote_epoch_job(spark: SparkSession, lake_dir: str, asset_class: str, audi
 def _lake_or_empty(spark, lake_dir, stage, asset_class, schema) -> DataFrame:
     from barlake.sources.tables import read_lake_table
     path = sinks.lake_path(lake_dir, stage, asset_class)
+    sinks.settle(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_lake_table(spark, lake_dir, stage, asset_class, schema)
@@ -281,6 +282,7 @@ def purge_silver_batch(spark: SparkSession, root: str, audit_date=None, date=Non
 def purge_silver_job(spark: SparkSession, silver_path: str, staging_root: str, audit_date,
                      date) -> int:
     """Remove one batch from a silver table in place through a checked staging copy."""
+    sinks.settle(spark, silver_path)
     silver = spark.read.parquet(silver_path)
     return sinks.replace_staged(spark, lake.purge_batch(silver, audit_date, date), silver_path,
                                 staging_root, partition_by=["symbol", "year"])
@@ -394,6 +396,7 @@ def read_lake_symbol(spark: SparkSession, lake_dir: str, table: str, symbol: str
     """``read_symbol`` on a lake folder, where only the symbol's and years' folders are read."""
     from barlake.schemas import SILVER
     from barlake.sources.tables import read_lake_table
+    sinks.settle(spark, sinks.lake_path(lake_dir, "silver", table.removeprefix("silver_t_")))
     bars = read_lake_table(spark, lake_dir, "silver", table.removeprefix("silver_t_"), SILVER)
     return _one_symbol(bars, _lake_coverage(spark, lake_dir), table, symbol, from_year, to_year)
 

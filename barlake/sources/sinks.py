@@ -3,7 +3,7 @@
 Bronze is append-only and partitioned by load date; silver is partitioned by
 symbol and year and written sorted by time within each file; gold (the
 coverage catalog) is replaced per stage.  Rewrites in place go through a
-staging copy whose row count is checked before the target is replaced.
+staging copy whose row count is checked before it takes the table's place.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.session import path_exists
+
 
 def lake_path(lake: str, stage: str, asset_class: str) -> str:
     return f"{lake.rstrip('/')}/{stage}_t_{asset_class}"
@@ -39,6 +41,7 @@ def write_silver(df: DataFrame, lake: str, asset_class: str) -> bool:
     """
     if df.isEmpty():
         return False
+    settle(df.sparkSession, lake_path(lake, "silver", asset_class))
     (df.repartition("symbol", "year").sortWithinPartitions("symbol", "year", "datetime")
      .write.mode("append").partitionBy("symbol", "year")
      .parquet(lake_path(lake, "silver", asset_class)))
@@ -76,27 +79,45 @@ def land_payloads(df: DataFrame, path: str) -> None:
     df.write.mode("append").json(path)
 
 
-def replace_staged(spark: SparkSession, df: DataFrame, target: str, staging_root: str,
-                   partition_by=None) -> int:
-    """Rewrite ``target`` from ``df`` safely.
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if not path(old).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(old), path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
+
 
-    The result is first written to a fresh folder under ``staging_root`` and
-    read back; its row count must match the planned count before the target
-    is overwritten from the staged copy (the plan may read the target itself,
-    so it cannot be overwritten directly).  Returns the row count.
+def settle(spark: SparkSession, target: str) -> None:
+    """Finish a replacement of ``target`` that was interrupted between its last two steps.
+
+    Call it before reading or writing a table that :func:`replace_staged` replaces.
     """
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
+    if not path_exists(spark, target) and path_exists(spark, f"{target}.next"):
+        _rename(spark, f"{target}.next", target)
+
+
+def replace_staged(spark: SparkSession, df: DataFrame, target: str, staging_root: str,
+                   partition_by=()) -> int:
+    """Replace the table at ``target`` by ``df``, which may read it; returns the row count.
+
+    The rows are written to a new folder under ``staging_root``, on the file
+    system of ``target``, and counted there.  Then folders are renamed: the new
+    one to ``<target>.next``, the old one to ``<target>.replaced-<id>``, where it
+    stays until it is deleted by hand, and the new one to ``target``.  After a
+    crash at any step the old or the new table is whole, and :func:`settle` puts
+    it in its place.  This needs a file system that renames folders in one step,
+    such as HDFS; most object stores don't.
+    """
+    target, run = target.rstrip("/"), uuid.uuid4().hex
+    staging, waiting = f"{staging_root.rstrip('/')}/staging-{run}", f"{target}.next"
     expected = df.count()
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(staging)
-    staged = spark.read.parquet(staging)
-    got = staged.count()
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(staging)
+    got = spark.read.parquet(staging).count()
     if got != expected:
         raise RuntimeError(f"staged copy has {got} rows, expected {expected}; target untouched")
-    w2 = staged.write.mode("overwrite")
-    if partition_by:
-        w2 = w2.partitionBy(*partition_by)
-    w2.parquet(target)
+    if path_exists(spark, waiting):  # of a run that ended before it touched the table
+        _rename(spark, waiting, f"{waiting}-{run}")
+    _rename(spark, staging, waiting)
+    if path_exists(spark, target):
+        _rename(spark, target, f"{target}.replaced-{run}")
+    _rename(spark, waiting, target)
     return got

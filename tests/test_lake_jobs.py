@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import lake
@@ -116,6 +117,30 @@ def test_purge_job_rewrites_through_staging(spark, scratch_dir):
     assert n == expected == spark.read.parquet(target).count()
 
 
+@pytest.mark.parametrize("step", [0, 1, 2])
+def test_interrupted_replacement_leaves_a_whole_table(spark, scratch_dir, monkeypatch, step):
+    target = os.path.join(scratch_dir, "bars")
+    rows = spark.range(100).withColumn("year", F.col("id") % 3)
+    sinks.replace_staged(spark, rows, target, scratch_dir, ["year"])
+    rename, calls = sinks._rename, []
+
+    def stops(*args):
+        if len(calls) == step:
+            raise OSError("made up for this test")
+        calls.append(args)
+        rename(*args)
+
+    monkeypatch.setattr(sinks, "_rename", stops)
+    with pytest.raises(OSError):
+        sinks.replace_staged(spark, spark.read.parquet(target).where("id < 40"), target, scratch_dir, ["year"])
+    monkeypatch.setattr(sinks, "_rename", rename)
+    sinks.settle(spark, target)
+    assert spark.read.parquet(target).count() == (40 if step == 2 else 100)
+    # A later replacement starts from what is there, whatever the interrupted one left.
+    sinks.replace_staged(spark, spark.read.parquet(target).where("id < 20"), target, scratch_dir, ["year"])
+    assert spark.read.parquet(target).count() == 20
+
+
 def test_trade_bar_stream_matches_batch_over_timely_trades(spark):
     root = data_root("sf0.01")
     streamed = streams.trade_bars_stream(spark, root)
