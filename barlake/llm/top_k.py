@@ -105,9 +105,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
 
     shard = F.pmod(F.xxhash64("block"), F.lit(shards))
     visits = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    tiles = candidates.select(shard.alias("shard"), *[F.col(n).alias(f"c_{n}") for n in (
-        "block", "ids", "width", "vectors")]).join(
-        queries.select(visits.alias("shard"), "*"), "shard")
+    # Visits copy the query blocks many times over, which Spark's size estimate leaves out: merged,
+    # they are never broadcast, and a task holds one shard's candidates while queries stream by.
+    tiles = queries.select(visits.alias("shard"), "*").join(
+        candidates.select(shard.alias("shard"), *[F.col(n).alias(f"c_{n}") for n in (
+            "block", "ids", "width", "vectors")]).hint("merge"), "shard")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
