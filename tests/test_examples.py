@@ -12,6 +12,7 @@ from barlake.operators import indicators as ind
 from barlake.operators import lake
 from barlake.operators import series as ser
 from barlake.operators import strategies as st
+from barlake.schemas import SILVER_COLUMNS
 
 T0 = dt.datetime(2024, 1, 1)  # naive times are UTC: the tests run with TZ=UTC
 
@@ -191,6 +192,33 @@ def test_resolve_requests(spark):
     assert out[5][3] == "reversed" and out[6] == ("AAA", 2021, 2022, "ok")
 
 
+def test_read_bars_deals_one_symbol_over_several_tasks(spark):
+    cov = spark.createDataFrame(
+        [("silver", "silver_t_cryptos", "AAA", ts(0), ts(1500))],
+        "stage string, table_name string, symbol string, init_datetime timestamp, "
+        "end_datetime timestamp")
+    req = spark.createDataFrame(
+        [(1, "silver_t_cryptos", "ALL_SYMBOLS", 0, 9999), (2, "silver_t_cryptos", "AAA", 0, 9999),
+         (3, "silver_t_cryptos", "AAA", 1990, 1991)],
+        "request_id long, table_name string, symbol string, from_year int, to_year int")
+    bars = spark.createDataFrame([("AAA", "cryptos", ts(15 * i)) for i in range(100)],
+                                 "symbol string, type string, datetime timestamp")
+    bars = bars.withColumn("year", F.year("datetime")).coalesce(1)
+    for name in set(SILVER_COLUMNS) - set(bars.columns):
+        bars = bars.withColumn(name, F.lit(None).cast("double"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = lake.read_bars(req, cov, bars).select(
+            "request_id", "datetime", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted((r.request_id, r.datetime) for r in rows) == [
+        (i, ts(15 * n)) for i in (1, 2) for n in range(100)]
+    assert all(len({r.task for r in rows if r.request_id == i}) > 1 for i in (1, 2))
+
+
 def test_search_rounds_half_to_even(spark):
     rows = [("u", "rsi a", "v1", [2, 3]), ("u", "rsi b", "v1", [3, 4]), ("u", "rsi c", "v1", [])]
     df = spark.createDataFrame(rows, "username string, model_name string, model_version string, "
